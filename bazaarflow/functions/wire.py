@@ -47,6 +47,11 @@ def decoded_struct(text: Column, well_formed: Column) -> Column:
     return F.when(well_formed, F.from_json(text, WIRE_EVENT_SCHEMA))
 
 
+def int32(value: Column) -> Column:
+    """The whole number when it fits a signed 32-bit integer, else null."""
+    return F.when(value.between(-(2**31), 2**31 - 1), value.cast("int"))
+
+
 def event_columns(struct_col: str = "_event") -> list[Column]:
     """The twelve typed event columns from a decoded struct column."""
     cols = []
@@ -54,10 +59,21 @@ def event_columns(struct_col: str = "_event") -> list[Column]:
         c = F.col(f"{struct_col}.{name}")
         if name == "timestamp":
             c = parse_iso_local(c)
+        elif name in ("price_rub", "stock"):
+            c = int32(c)
         cols.append(c.alias(name))
     return cols
 
 
+# Extra decoded columns a caller may ask for: the raw 64-bit price and stock and the raw
+# event-time text, before narrowing and parsing.
+RAW_EXTRAS = {"price_raw": "price_rub", "stock_raw": "stock", "timestamp_text": "timestamp"}
+
+
+def raw_extra_columns(names, struct_col: str = "_event") -> list[Column]:
+    return [F.col(f"{struct_col}.{RAW_EXTRAS[n]}").alias(n) for n in names]
+
+
 def encode_record_json(record: Column) -> Column:
     """One JSON object per record: non-ASCII kept as is, control characters escaped, null
     fields left out."""

@@ -8,26 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.text import scrub_invalid_utf8
-from bazaarflow.functions.wire import decoded_struct, event_columns, is_json_object
+from bazaarflow.functions.wire import RAW_EXTRAS, decoded_struct, event_columns, is_json_object, raw_extra_columns
 from bazaarflow.schemas import EVENT_FIELDS
 from bazaarflow.sources.tables import MESSAGE_KEY
 
 DECODED_COLUMNS = ["broker_time", *EVENT_FIELDS, "well_formed"]
 
 
-def decode_values(topic: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
+def decode_values(topic: DataFrame, passthrough: Sequence[str] = (), extras: Sequence[str] = ()) -> DataFrame:
     """Decode each row's ``msg_value`` into the twelve event fields plus ``well_formed``.
 
     A narrow, row-local operator: it runs inside whole-stage code generation next to the scan
-    and works on batch and streaming frames alike. ``passthrough`` lists input columns to keep.
+    and works on batch and streaming frames alike. ``passthrough`` lists input columns to keep;
+    ``extras`` asks for raw values (``price_raw``, ``stock_raw``, ``timestamp_text``) and
+    ``repaired_text`` (the value after UTF-8 repair).
     """
     keep = [c for c in dict.fromkeys([*MESSAGE_KEY, "broker_time", *passthrough]) if c in topic.columns]
     repaired = topic.select(*keep, scrub_invalid_utf8(F.col("msg_value")).cast("string").alias("_text"))
     checked = repaired.select(*keep, "_text", is_json_object(F.col("_text")).alias("well_formed"))
+    keep_text = ["_text"] if "repaired_text" in extras else []
     parsed = checked.select(
-        *keep, "well_formed", decoded_struct(F.col("_text"), F.col("well_formed")).alias("_event")
+        *keep,
+        *keep_text,
+        "well_formed",
+        decoded_struct(F.col("_text"), F.col("well_formed")).alias("_event"),
+    )
+    raw = [e for e in extras if e in RAW_EXTRAS]
+    text_out = [F.col("_text").alias("repaired_text")] if keep_text else []
+    return parsed.select(
+        *keep, *event_columns("_event"), *raw_extra_columns(raw), *text_out, "well_formed"
     )
-    return parsed.select(*keep, *event_columns("_event"), "well_formed")
 
 
 def decode_messages(topic: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -43,5 +53,6 @@ def decode_messages(topic: DataFrame, columns: Sequence[str] | None = None) -> D
     """
     wanted = list(columns) if columns is not None else DECODED_COLUMNS
     raw = [c for c in wanted if c in ("msg_key", "msg_value")]
-    decoded = decode_values(topic, passthrough=raw)
+    extras = [c for c in wanted if c in RAW_EXTRAS or c == "repaired_text"]
+    decoded = decode_values(topic, passthrough=raw, extras=extras)
     return decoded.select(*MESSAGE_KEY, *[c for c in wanted if c not in MESSAGE_KEY]).distinct()

@@ -13,6 +13,8 @@ from bazaarflow.operators import rollups
 from bazaarflow.operators.decode import DECODED_COLUMNS, decode_messages
 from bazaarflow.operators.routing import anomaly_feed as anomaly_feed_op
 from bazaarflow.operators.routing import branch_of
+from bazaarflow.functions.text import is_valid_utf8
+from bazaarflow.functions.text import scrub_invalid_utf8 as scrub_invalid_utf8_expr
 from bazaarflow.schemas import EVENT_FIELDS
 from bazaarflow.session import use_utc
 from bazaarflow.sources.tables import MESSAGE_KEY, read_table
@@ -78,4 +80,11 @@ def anomaly_kind_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded events made to fit a strict store."""
     decoded = decode_messages(topic(spark, data_dir), EVENT_FIELDS)
-    return conform_ops.conform_events(decoded).select(*MESSAGE_KEY, *EVENT_FIELDS)
+    return conform_ops.conform_events(decoded, skip=MESSAGE_KEY).select(*MESSAGE_KEY, *EVENT_FIELDS)
+
+
+def scrub_invalid_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message values with ill-formed UTF-8 bytes removed; valid values are untouched."""
+    messages = topic(spark, data_dir).filter(F.col("msg_value").isNotNull()).select(*MESSAGE_KEY, "msg_value").distinct()
+    clean = scrub_invalid_utf8_expr(F.col("msg_value"))
+    return messages.select(*MESSAGE_KEY, clean.alias("clean_value"), (~is_valid_utf8(F.col("msg_value"))).alias("changed"))

@@ -65,15 +65,17 @@ METADATA_TYPE = T.StructType(
 )
 
 # Fixed schema a topic message value is read with; it is never inferred. The event time is
-# read as text here and converted by a strict ISO-8601 parse afterwards.
+# read as text here and converted by a strict ISO-8601 parse afterwards; price and stock are
+# read as 64-bit integers and narrowed to 32 bits afterwards, so rules can still see the raw
+# value of an out-of-range price.
 WIRE_EVENT_SCHEMA = T.StructType(
     [
         T.StructField("record_id", T.StringType()),
         T.StructField("product_id", T.StringType()),
         T.StructField("product_name", T.StringType()),
         T.StructField("category", T.StringType()),
-        T.StructField("price_rub", T.IntegerType()),
-        T.StructField("stock", T.IntegerType()),
+        T.StructField("price_rub", T.LongType()),
+        T.StructField("stock", T.LongType()),
         T.StructField("seller_rating", T.DoubleType()),
         T.StructField("timestamp", T.StringType()),
         T.StructField("marketplace", T.StringType()),
@@ -83,12 +85,11 @@ WIRE_EVENT_SCHEMA = T.StructType(
     ]
 )
 
+_TYPED = {"price_rub": T.IntegerType(), "stock": T.IntegerType(), "timestamp": T.TimestampType()}
+
 # Typed event as the consumer sees it.
 EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField(f.name, T.TimestampType() if f.name == "timestamp" else f.dataType)
-        for f in WIRE_EVENT_SCHEMA.fields
-    ]
+    [T.StructField(f.name, _TYPED.get(f.name, f.dataType)) for f in WIRE_EVENT_SCHEMA.fields]
 )
 
 # ISO-8601 local date-time without zone, with an optional fraction of up to six digits.
