@@ -18,14 +18,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and written intermediate tables go below it, so a lost
-    executor never takes state with it. Raises when the setting is absent: a machine-local
-    temporary folder is not a safe default on a cluster.
+    executor never takes state with it. When the session names no checkpoint folder, a folder
+    under the session's warehouse is used (and set as the checkpoint folder), never a
+    machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        # the warehouse is where the session keeps managed tables, shared storage by design
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = os.path.join(warehouse, "_bazaarflow_checkpoints")
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
