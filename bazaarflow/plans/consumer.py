@@ -88,3 +88,24 @@ def scrub_invalid_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = topic(spark, data_dir).filter(F.col("msg_value").isNotNull()).select(*MESSAGE_KEY, "msg_value").distinct()
     clean = scrub_invalid_utf8_expr(F.col("msg_value"))
     return messages.select(*MESSAGE_KEY, clean.alias("clean_value"), (~is_valid_utf8(F.col("msg_value"))).alias("changed"))
+
+
+def minute_stats_upsert(spark: SparkSession, data_dir: str, loads_per_run: str = "week") -> DataFrame:
+    """Minute statistics merged into a stored table one load of the topic at a time.
+
+    The topic is cut into loads by calendar ``week`` (or ``day``) of broker_time; the first load
+    is merged twice to show that a repeated load leaves the table unchanged.
+    """
+    from bazaarflow.operators import upsert
+    from bazaarflow.session import scratch_path
+
+    t = topic(spark, data_dir)
+    bucket = F.date_trunc(loads_per_run, F.col("broker_time"))
+    cuts = [r[0] for r in t.select(bucket.alias("b")).distinct().orderBy("b").collect()]
+    store = scratch_path(spark, "minute-stats-upsert")
+    order = cuts[:1] + cuts
+    for start in order:
+        load = t.filter(bucket == F.lit(start))
+        load_id = start.strftime("%Y%m%d%H%M%S")
+        upsert.merge_load(spark, store, decode_messages(load, ROLLUP_COLUMNS), load_id)
+    return upsert.stored_minute_stats(spark, store)
