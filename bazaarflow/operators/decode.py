@@ -27,11 +27,15 @@ def decode_values(topic: DataFrame, passthrough: Sequence[str] = (), extras: Seq
     repaired = topic.select(*keep, scrub_invalid_utf8(F.col("msg_value")).cast("string").alias("_text"))
     checked = repaired.select(*keep, "_text", is_json_object(F.col("_text")).alias("well_formed"))
     keep_text = ["_text"] if "repaired_text" in extras else []
+    # The partition-id test is always true. Being non-deterministic, it stops the optimizer from
+    # inlining the parse into filters pushed below this projection, which would decode every
+    # message twice (once to filter, once to project).
+    barrier = F.spark_partition_id() >= 0
     parsed = checked.select(
         *keep,
         *keep_text,
         "well_formed",
-        decoded_struct(F.col("_text"), F.col("well_formed")).alias("_event"),
+        decoded_struct(F.col("_text"), F.col("well_formed") & barrier).alias("_event"),
     )
     raw = [e for e in extras if e in RAW_EXTRAS]
     text_out = [F.col("_text").alias("repaired_text")] if keep_text else []
@@ -40,6 +44,20 @@ def decode_values(topic: DataFrame, passthrough: Sequence[str] = (), extras: Seq
     )
 
 
+def spread_messages(topic: DataFrame) -> DataFrame:
+    """Spread an under-split input over all cores before the costly decode.
+
+    When the scan yields fewer partitions than the cluster has cores (a few large unsplittable
+    files), messages are hash-partitioned by their id; the de-duplication that follows then
+    finds its rows already clustered and adds no second shuffle. A well-split input is left
+    alone, so only the small decoded columns are ever shuffled.
+    """
+    cores = topic.sparkSession.sparkContext.defaultParallelism
+    if topic.rdd.getNumPartitions() < cores:
+        return topic.repartition(cores, *[F.col(c) for c in MESSAGE_KEY])
+    return topic
+
+
 def decode_messages(topic: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct messages of the topic, decoded.
 
@@ -54,5 +72,5 @@ def decode_messages(topic: DataFrame, columns: Sequence[str] | None = None) -> D
     wanted = list(columns) if columns is not None else DECODED_COLUMNS
     raw = [c for c in wanted if c in ("msg_key", "msg_value")]
     extras = [c for c in wanted if c in RAW_EXTRAS or c == "repaired_text"]
-    decoded = decode_values(topic, passthrough=raw, extras=extras)
+    decoded = decode_values(spread_messages(topic), passthrough=raw, extras=extras)
     return decoded.select(*MESSAGE_KEY, *[c for c in wanted if c not in MESSAGE_KEY]).distinct()
