@@ -63,3 +63,50 @@ def decode(value):
         else:
             out.append(v if isinstance(v, str) else None)
     return out, True
+
+
+def decode_full(value):
+    """Decoded fields plus the raw facts content rules look at."""
+    fields, ok = decode(value)
+    out = dict(zip(FIELDS, fields))
+    out["well_formed"] = ok
+    out["keys"] = None
+    out["price_raw"] = None
+    out["timestamp_text"] = None
+    if ok:
+        obj = parse_object(scrub(bytes(value)).decode("utf-8"))
+        out["keys"] = set(obj)
+        p = obj.get("price_rub")
+        out["price_raw"] = p if isinstance(p, int) and not isinstance(p, bool) else None
+        t = obj.get("timestamp")
+        out["timestamp_text"] = t if isinstance(t, str) else None
+    return out
+
+
+def distinct_messages(rows):
+    """rows of the topic table -> one dict per distinct message, decoded."""
+    seen = {}
+    for r in rows:
+        key = (r["topic"], r["kafka_partition"], r["msg_offset"])
+        if key in seen:
+            continue
+        d = decode_full(r["msg_value"])
+        d.update(r)
+        seen[key] = d
+    return list(seen.values())
+
+
+def normalise(rows, digits=6):
+    """Rows as a sorted list of tuples, floats rounded, for order-free comparison."""
+    def norm(v):
+        if isinstance(v, dt.datetime) and v.tzinfo is not None:
+            return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if isinstance(v, float):
+            return round(v, digits)
+        if isinstance(v, (bytearray, memoryview)):
+            return bytes(v)
+        if isinstance(v, list):
+            return tuple(norm(x) for x in v)
+        return v
+    out = [tuple(norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
