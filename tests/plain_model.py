@@ -105,7 +105,7 @@ def normalise(rows, digits=6):
             return round(v, digits)
         if isinstance(v, (bytearray, memoryview)):
             return bytes(v)
-        if isinstance(v, list):
+        if isinstance(v, (list, tuple)):
             return tuple(norm(x) for x in v)
         return v
     out = [tuple(norm(v) for v in r) for r in rows]
