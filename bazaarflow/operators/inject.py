@@ -35,7 +35,10 @@ from bazaarflow.sources.tables import RECORD_KEY
 ISO_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def _hit(seed: int, kind: str, rate: float, key: Sequence[str]) -> Column:
+def _hit(seed: int, kind: str, rate: float, key: Sequence[str], hit: Column | None = None) -> Column:
+    """The record's own draw against the rate, unless the caller already decided (``hit``)."""
+    if hit is not None:
+        return F.coalesce(hit, F.lit(False))
     return uniform(seed, f"{kind}:hit", list(key)) < F.lit(float(rate))
 
 
@@ -48,9 +51,9 @@ def _label(hit: Column, kind: str) -> Column:
     return F.when(hit, F.lit(kind)).otherwise(F.col("data_quality"))
 
 
-def inject_missing_fields(df, rate=0.03, seed=42, key=RECORD_KEY, fields=REMOVABLE_FIELDS) -> DataFrame:
+def inject_missing_fields(df, rate=0.03, seed=42, key=RECORD_KEY, fields=REMOVABLE_FIELDS, hit=None) -> DataFrame:
     """A hit record loses exactly three distinct fields chosen uniformly; ``absent`` lists them."""
-    hit = _hit(seed, "missing_fields", rate, key)
+    hit = _hit(seed, "missing_fields", rate, key, hit)
     ranked = F.array_sort(
         F.array(*[F.struct(uniform(seed, f"missing_fields:{f}", list(key)).alias("u"), F.lit(f).alias("f")) for f in fields])
     )
@@ -62,9 +65,9 @@ def inject_missing_fields(df, rate=0.03, seed=42, key=RECORD_KEY, fields=REMOVAB
     return staged.select(*[new[c].alias(c) if c in new else F.col(c) for c in staged.columns])
 
 
-def inject_extra_quotes(df, rate=0.02, seed=42, key=RECORD_KEY) -> DataFrame:
+def inject_extra_quotes(df, rate=0.02, seed=42, key=RECORD_KEY, hit=None) -> DataFrame:
     """Each non-empty product_name, category and user_region of a hit record gains stray quotes."""
-    hit = _hit(seed, "extra_quotes", rate, key)
+    hit = _hit(seed, "extra_quotes", rate, key, hit)
     new = {}
     for f in ("product_name", "category", "user_region"):
         c = F.col(f)
@@ -76,9 +79,9 @@ def inject_extra_quotes(df, rate=0.02, seed=42, key=RECORD_KEY) -> DataFrame:
     return _replace(df, new, [hit.alias("hit")])
 
 
-def inject_negative_price(df, rate=0.01, seed=42, key=RECORD_KEY) -> DataFrame:
+def inject_negative_price(df, rate=0.01, seed=42, key=RECORD_KEY, hit=None) -> DataFrame:
     """A hit record's price becomes minus its absolute value."""
-    hit = _hit(seed, "negative_price", rate, key)
+    hit = _hit(seed, "negative_price", rate, key, hit)
     new = {
         "price_rub": F.when(hit, -F.abs(F.col("price_rub"))).otherwise(F.col("price_rub")),
         "data_quality": _label(hit, "negative_price"),
@@ -86,9 +89,9 @@ def inject_negative_price(df, rate=0.01, seed=42, key=RECORD_KEY) -> DataFrame:
     return _replace(df, new, [hit.alias("hit")])
 
 
-def inject_huge_price(df, rate=0.005, seed=42, key=RECORD_KEY) -> DataFrame:
+def inject_huge_price(df, rate=0.005, seed=42, key=RECORD_KEY, hit=None) -> DataFrame:
     """A hit record's price is multiplied by a whole factor from 100 to 10000, in 64 bits."""
-    hit = _hit(seed, "huge_price", rate, key)
+    hit = _hit(seed, "huge_price", rate, key, hit)
     factor = F.when(hit, randint(seed, "huge_price:factor", list(key), 100, 10000)).cast("int")
     price = F.col("price_rub").cast("long")
     new = {
@@ -98,9 +101,9 @@ def inject_huge_price(df, rate=0.005, seed=42, key=RECORD_KEY) -> DataFrame:
     return _replace(df, new, [hit.alias("hit"), factor.alias("factor")])
 
 
-def inject_future_timestamp(df, rate=0.01, seed=42, key=RECORD_KEY, clock_col: str = "metadata.generation_time"):
+def inject_future_timestamp(df, rate=0.01, seed=42, key=RECORD_KEY, clock_col: str = "metadata.generation_time", hit=None):
     """A hit record's event time becomes the producer clock plus 1 to 3650 days, as ISO text."""
-    hit = _hit(seed, "future_timestamp", rate, key)
+    hit = _hit(seed, "future_timestamp", rate, key, hit)
     days = F.when(hit, randint(seed, "future_timestamp:days", list(key), 1, 3650)).cast("int")
     clock = F.try_to_timestamp(F.col(clock_col), F.lit(ISO_LOCAL_PATTERN))
     moved = F.date_format(F.timestamp_add("DAY", days, clock), ISO_TEXT_FORMAT)
@@ -115,31 +118,31 @@ def _payload_kind(hit: Column, kind: str) -> Column:
     return F.when(hit, F.lit(kind)).otherwise(F.col("data_quality"))
 
 
-def inject_malformed_json(df, rate=0.015, seed=42, key=RECORD_KEY, texts=MALFORMED_JSON_TEXTS) -> DataFrame:
+def inject_malformed_json(df, rate=0.015, seed=42, key=RECORD_KEY, texts=MALFORMED_JSON_TEXTS, hit=None) -> DataFrame:
     """A hit record's whole payload becomes one of the broken JSON texts, with no label."""
-    hit = _hit(seed, "malformed_json", rate, key)
+    hit = _hit(seed, "malformed_json", rate, key, hit)
     pick = randint(seed, "malformed_json:text", list(key), 1, len(texts))
     raw = F.when(hit, F.encode(F.element_at(F.array(*[F.lit(t) for t in texts]), pick.cast("int")), "UTF-8"))
     return df.select("*", hit.alias("hit"), raw.alias("raw"), _payload_kind(hit, "malformed_json").alias("kind"))
 
 
-def inject_binary_garbage(df, rate=0.003, seed=42, key=RECORD_KEY, n_bytes: int = 50) -> DataFrame:
+def inject_binary_garbage(df, rate=0.003, seed=42, key=RECORD_KEY, n_bytes: int = 50, hit=None) -> DataFrame:
     """A hit record's whole payload becomes ``n_bytes`` random bytes, with no key or label."""
-    hit = _hit(seed, "binary_garbage", rate, key)
+    hit = _hit(seed, "binary_garbage", rate, key, hit)
     raw = F.when(hit, hash_bytes(seed, "binary_garbage:bytes", list(key), n_bytes))
     return df.select("*", hit.alias("hit"), raw.alias("raw"), _payload_kind(hit, "binary_garbage").alias("kind"))
 
 
-def inject_empty_record(df, rate=0.005, seed=42, key=RECORD_KEY) -> DataFrame:
+def inject_empty_record(df, rate=0.005, seed=42, key=RECORD_KEY, hit=None) -> DataFrame:
     """A hit record's whole payload becomes the empty JSON object."""
-    hit = _hit(seed, "empty_record", rate, key)
+    hit = _hit(seed, "empty_record", rate, key, hit)
     raw = F.when(hit, F.encode(F.lit("{}"), "UTF-8"))
     return df.select("*", hit.alias("hit"), raw.alias("raw"), _payload_kind(hit, "empty_record").alias("kind"))
 
 
-def inject_null_values(df, rate=0.01, seed=42, key=RECORD_KEY) -> DataFrame:
+def inject_null_values(df, rate=0.01, seed=42, key=RECORD_KEY, hit=None) -> DataFrame:
     """Eight business fields of a hit record become explicit nulls and the session is dropped."""
-    hit = _hit(seed, "null_values", rate, key)
+    hit = _hit(seed, "null_values", rate, key, hit)
     new = {f: F.when(hit, F.lit(None)).otherwise(F.col(f)) for f in NULLED_FIELDS}
     new["session_id"] = F.when(hit, F.lit(None)).otherwise(F.col("session_id"))
     new["data_quality"] = _label(hit, "null_values")
@@ -148,10 +151,10 @@ def inject_null_values(df, rate=0.01, seed=42, key=RECORD_KEY) -> DataFrame:
 
 
 def inject_sql_injection(
-    df, rate=0.005, seed=42, key=RECORD_KEY, suffixes=INJECTION_SUFFIXES, fields=INJECTABLE_FIELDS
+    df, rate=0.005, seed=42, key=RECORD_KEY, suffixes=INJECTION_SUFFIXES, fields=INJECTABLE_FIELDS, hit=None
 ) -> DataFrame:
     """A hit record appends one test string to one of its non-null text fields, chosen uniformly."""
-    hit = _hit(seed, "sql_injection", rate, key)
+    hit = _hit(seed, "sql_injection", rate, key, hit)
     present = F.filter(
         F.array(*[F.when(F.col(f).isNotNull(), F.lit(f)) for f in fields]), lambda x: x.isNotNull()
     )
@@ -179,11 +182,11 @@ def _hex_byte(v: Column) -> Column:
     return F.lpad(F.hex(v), 2, "0")
 
 
-def inject_encoding_problem(df, rate=0.01, seed=42, key=RECORD_KEY, prefix: str = "Товар") -> DataFrame:
+def inject_encoding_problem(df, rate=0.01, seed=42, key=RECORD_KEY, prefix: str = "Товар", hit=None) -> DataFrame:
     """A hit record's product name becomes ``prefix`` plus five characters, each a lone surrogate
     (probability 0.3) or a control character; ``name_bytes`` holds it as raw bytes."""
-    hit = _hit(seed, "encoding_problem", rate, key)
-    pieces = []
+    hit = _hit(seed, "encoding_problem", rate, key, hit)
+    pieces, escaped = [], []
     for i in range(5):
         surrogate = uniform(seed, f"encoding_problem:kind{i}", list(key)) < 0.3
         sur_cp = randint(seed, f"encoding_problem:sur{i}", list(key), 0xD800, 0xDFFF)
@@ -194,23 +197,29 @@ def inject_encoding_problem(df, rate=0.01, seed=42, key=RECORD_KEY, prefix: str
             _hex_byte(F.lit(0x80) + sur_cp.bitwiseAND(0x3F)),
         )
         pieces.append(F.when(surrogate, sur_hex).otherwise(_hex_byte(ctl_cp)))
+        # inside a JSON string a control character is written as a \u00XX escape
+        escaped.append(F.when(surrogate, sur_hex).otherwise(F.hex(F.encode(F.format_string("\\u%04x", ctl_cp), "UTF-8"))))
     name_bytes = F.when(hit, F.concat(F.encode(F.lit(prefix), "UTF-8"), F.unhex(F.concat(*pieces))))
+    name_json = F.when(hit, F.concat(F.encode(F.lit(prefix), "UTF-8"), F.unhex(F.concat(*escaped))))
     new = {
         "product_name": F.when(hit, name_bytes.cast("string")).otherwise(F.col("product_name")),
         "data_quality": _label(hit, "encoding_problem"),
     }
-    return _replace(df, new, [hit.alias("hit"), name_bytes.alias("name_bytes")])
+    return _replace(df, new, [hit.alias("hit"), name_bytes.alias("name_bytes"), name_json.alias("name_json")])
 
 
-def inject_duplicates(df, rate=0.02, seed=42, key=RECORD_KEY, file_col="export_file", order_col="line_no"):
+def inject_duplicates(
+    df, rate=0.02, seed=42, key=RECORD_KEY, file_col="export_file", order_col="line_no", hit=None, keep=()
+):
     """A drawn record with an earlier normal record in its file becomes a copy of the latest one.
 
     "Normal" is judged after injection: the first normal record of a file always stays normal,
     and a later drawn normal record becomes a copy (so it is no longer normal). Every field and
-    the metadata are copied, the id gets '_dup' and the label becomes 'duplicate'.
+    the metadata are copied, the id gets '_dup' and the label becomes 'duplicate'. Columns in
+    ``keep`` are never copied.
     """
-    drawn = uniform(seed, "duplicate:hit", list(key)) < F.lit(float(rate))
-    payload = [c for c in df.columns if c not in (file_col, order_col)]
+    drawn = _hit(seed, "duplicate", rate, key, hit)
+    payload = [c for c in df.columns if c not in (file_col, order_col, *keep)]
     staged = df.withColumn("_drawn", drawn)
     first_normal = latest_earlier(
         staged, is_normal(F.col("data_quality")), F.lit(True), file_col=file_col, order_col=order_col
