@@ -128,3 +128,39 @@ def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = anomaly_feed_op(decoded, MESSAGE_KEY)
     checked = conform_ops.check_not_null(feed, ["timestamp", "anomaly_type", "product_name", "price", "category"])
     return checked.select(*MESSAGE_KEY, "accepted", "reason")
+
+
+CLASSIFIER_COLUMNS = [*rules.RULE_INPUT_COLUMNS, "msg_value", "record_id", "stock", "seller_rating"]
+
+
+def train_anomaly_classifier(spark: SparkSession, data_dir: str, seed: int = 42):
+    """(model, predictions, held-out metrics, model path) of the label-checking classifier.
+
+    Messages whose offset is divisible by 5 are held out; the rest with a known label train.
+    """
+    import json
+    import logging
+
+    from bazaarflow.operators import classifier
+    from bazaarflow.session import scratch_path
+
+    topic, catalog = _tables(spark, data_dir, "topic_messages", "product_catalog")
+    decoded = decode_messages(topic, CLASSIFIER_COLUMNS)
+    features = classifier.content_features(decoded, catalog).persist()
+    held_out = F.pmod(F.col("msg_offset"), F.lit(5)) == 0
+    model = classifier.train(features.filter(~held_out), seed=seed)
+    scored = classifier.predict(model, features, [*MESSAGE_KEY, "data_quality"])
+    metrics = classifier.evaluate(scored.filter(held_out))
+    root = scratch_path(spark, "anomaly-classifier")
+    model.write().overwrite().save(f"{root}/model")
+    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1).write.mode("overwrite").text(
+        f"{root}/metrics"
+    )
+    logging.getLogger(__name__).info("anomaly classifier held-out metrics: %s", metrics)
+    return model, scored, metrics, f"{root}/model"
+
+
+def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted anomaly kind of every message from its contents, learned from the labels."""
+    _model, scored, _metrics, _path = train_anomaly_classifier(spark, data_dir)
+    return scored
