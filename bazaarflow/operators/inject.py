@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.draws import hash_bytes, randint, uniform
+from bazaarflow.operators.joins import broadcast_if_small
 from bazaarflow.operators.lineage import latest_earlier
 from bazaarflow.operators.routing import is_normal
 from bazaarflow.schemas import (
@@ -221,9 +222,15 @@ def inject_duplicates(
     drawn = _hit(seed, "duplicate", rate, key, hit)
     payload = [c for c in df.columns if c not in (file_col, order_col, *keep)]
     staged = df.withColumn("_drawn", drawn)
-    first_normal = latest_earlier(
-        staged, is_normal(F.col("data_quality")), F.lit(True), file_col=file_col, order_col=order_col
-    ).withColumn("_has_prior_normal", F.col("_src").isNotNull()).drop("_src")
+    # The first normal row of a file always stays normal, so a normal row has an earlier normal
+    # row (after injection) exactly when it lies after its file's first normal row: one small
+    # aggregate per file instead of a second carry pass.
+    firsts = broadcast_if_small(
+        df.filter(is_normal(F.col("data_quality"))).groupBy(file_col).agg(F.min(order_col).alias("_first_normal"))
+    )
+    first_normal = staged.join(firsts, file_col, "left").withColumn(
+        "_has_prior_normal", F.coalesce(F.col(order_col) > F.col("_first_normal"), F.lit(False))
+    ).drop("_first_normal")
     stays_normal = is_normal(F.col("data_quality")) & (~F.col("_drawn") | ~F.col("_has_prior_normal"))
     found = latest_earlier(
         first_normal, stays_normal, F.struct(*[F.col(c) for c in payload]), file_col=file_col, order_col=order_col
