@@ -10,7 +10,8 @@ from bazaarflow.operators import delivery, rules
 from bazaarflow.operators.decode import decode_messages
 from bazaarflow.operators.routing import anomaly_feed as anomaly_feed_op
 from bazaarflow.operators.routing import normal_branch
-from bazaarflow.session import use_utc
+from bazaarflow.session import scratch_path, use_utc
+from bazaarflow.sources import files
 from bazaarflow.sources.tables import MESSAGE_KEY, read_table
 
 
@@ -103,7 +104,10 @@ def unlabelled_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages in neither branch, raw, with the reason they lack a label."""
     (topic,) = _tables(spark, data_dir, "topic_messages")
     decoded = decode_messages(topic, ["broker_time", "msg_key", "msg_value", "data_quality", "well_formed"])
-    return rules.unlabelled_quarantine(decoded, MESSAGE_KEY)
+    quarantined = rules.unlabelled_quarantine(decoded, MESSAGE_KEY)
+    target = scratch_path(spark, "quarantine")
+    files.write_parquet(quarantined, target)
+    return spark.read.parquet(target)
 
 
 def content_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +130,26 @@ def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     (topic,) = _tables(spark, data_dir, "topic_messages")
     decoded = decode_messages(topic, ["timestamp", "data_quality", "product_name", "price_rub", "category"])
     feed = anomaly_feed_op(decoded, MESSAGE_KEY)
-    checked = conform_ops.check_not_null(feed, ["timestamp", "anomaly_type", "product_name", "price", "category"])
+    root = scratch_path(spark, "strict-anomalies")
+    checked = write_checked(spark, feed, ["timestamp", "anomaly_type", "product_name", "price", "category"], root)
     return checked.select(*MESSAGE_KEY, "accepted", "reason")
 
 
+def write_checked(spark: SparkSession, rows: DataFrame, required: list[str], root: str) -> DataFrame:
+    """Check rows against a target with no nullable ``required`` column; write the accepted rows
+    to ``root/target`` and the rejected ones, with their reason, to ``root/rejects``.
+
+    The check is per row, so one bad row never blocks the good rows of its batch. The checked
+    rows are written once and both tables are filtered from that copy.
+    """
+    checked = conform_ops.check_not_null(rows, required)
+    files.write_parquet(checked, f"{root}/checked")
+    stored = spark.read.parquet(f"{root}/checked")
+    files.write_parquet(stored.filter("accepted").drop("accepted", "reason"), f"{root}/target")
+    files.write_parquet(stored.filter("NOT accepted").drop("accepted"), f"{root}/rejects")
+    return stored
+
+
 CLASSIFIER_COLUMNS = [*rules.RULE_INPUT_COLUMNS, "msg_value", "record_id", "stock", "seller_rating"]
 
 

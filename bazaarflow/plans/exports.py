@@ -3,6 +3,8 @@ labelled corruption."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ def publish_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records as keyed JSON wire frames, published to files (the offline topic sink)."""
     frames = records.keyed_messages(event_records(spark, data_dir))
     target = scratch_path(spark, "published-frames")
-    files.publish_frames(frames, target)
+    counts = files.publish_frames(frames, target)
+    logging.getLogger(__name__).info("published %(sent)d messages, %(failed)d failed", counts)
     return spark.read.parquet(target).select(*RECORD_KEY, "key", "value")
 
 

@@ -289,3 +289,15 @@ def test_late_arrival_report(spark, case):
                 exp.append((*_key(m), _utc(m["broker_time"]), m["timestamp"], wm, (wm - m["timestamp"]).total_seconds()))
         latest = m["timestamp"] if latest is None else max(latest, m["timestamp"])
     assert_same_rows(audit.late_arrival_report(spark, data_dir), exp)
+
+
+def test_strict_target_split(spark, tmp_dir):
+    rows = spark.createDataFrame(
+        [(1, "a", None), (2, None, None), (3, "c", 5)], "id int, name string, price int"
+    )
+    checked = audit.write_checked(spark, rows, ["name", "price"], tmp_dir)
+    assert sorted((r["id"], r["accepted"], r["reason"]) for r in checked.collect()) == [
+        (1, False, "price"), (2, False, "name,price"), (3, True, None)
+    ]
+    assert spark.read.parquet(tmp_dir + "/target").count() == 1
+    assert spark.read.parquet(tmp_dir + "/rejects").count() == 2

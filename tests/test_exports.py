@@ -280,3 +280,10 @@ def test_profile_thresholds(spark, case):
             total += r["probability"] or 0.0
             exp.append((name, r["position"], r["kind"], r["probability"], None if has_null else total, valid))
     assert_same_rows(exports.profile_thresholds(spark, data_dir), exp)
+
+
+def test_publish_counts_sent_and_failed(spark, tmp_dir):
+    from bazaarflow.sources import files
+    frames = spark.createDataFrame([(b"k", b"{}"), (None, b"{}"), (b"k", None)], "key binary, value binary")
+    assert files.publish_frames(frames, tmp_dir + "/frames") == {"sent": 2, "failed": 1}
+    assert spark.read.parquet(tmp_dir + "/frames").count() == 2
