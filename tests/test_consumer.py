@@ -166,3 +166,20 @@ def test_scrub_invalid_utf8(spark, case):
         clean = v.decode("utf-8", errors="ignore").encode("utf-8")
         assert bytes(r["clean_value"]) == clean
         assert r["changed"] == (clean != v)
+
+
+def test_merged_hourly_sketches_equal_a_daily_sketch(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from bazaarflow.operators import rollups
+    from bazaarflow.operators.decode import decode_messages
+
+    topic = spark.read.parquet(f"{data_root}/sf0.01/topic_messages.parquet")
+    events = rollups.counted_normal(decode_messages(topic, consumer.ROLLUP_COLUMNS))
+    merged = {(r["date"], r["marketplace"]): r["unique_sessions"] for r in rollups.daily_unique_sessions(events).collect()}
+    direct = (
+        events.groupBy(F.to_date("timestamp").alias("date"), "marketplace")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", rollups.SESSION_SKETCH_LG_K)).alias("u"))
+        .collect()
+    )
+    assert merged == {(r["date"], r["marketplace"]): r["u"] for r in direct}
