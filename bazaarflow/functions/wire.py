@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from bazaarflow.functions.text import scrub_invalid_utf8
 from bazaarflow.schemas import EVENT_FIELDS, ISO_LOCAL_PATTERN, WIRE_EVENT_SCHEMA
 
-# JSON insignificant whitespace is space, tab, line feed and carriage return.
-_STARTS_WITH_BRACE = "^[ \\t\\n\\r]*\\{"
-_ENDS_WITH_BRACE = "\\}[ \\t\\n\\r]*$"
+# JSON insignificant whitespace: space, tab, line feed and carriage return.
+_JSON_SPACE = " \t\n\r"
 
 
 def repaired_text(value: Column) -> Column:
@@ -31,8 +30,9 @@ def is_json_object(text: Column) -> Column:
     commas) but stops after the first value; the brace anchors reject text around the object.
     """
     parsed = F.try_parse_json(text)
+    core = F.btrim(text, F.lit(_JSON_SPACE))
     return F.coalesce(
-        parsed.isNotNull() & text.rlike(_STARTS_WITH_BRACE) & text.rlike(_ENDS_WITH_BRACE),
+        core.startswith("{") & core.endswith("}") & parsed.isNotNull(),
         F.lit(False),
     )
 
