@@ -126,3 +126,18 @@ def test_publish_job_writes_frames_and_log(spark, data_root):
     frames = producer.generate_publish_events(spark, f"{data_root}/sf0.001")
     assert frames.count() > 0
     assert frames.filter(F.col("value").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 998, 999, 1000, 1998, 1999, 2000, 5000, 123456])
+def test_exactly_n_records_are_emitted(n):
+    slots = generate.slots_for_emitted(n)
+    assert slots - slots // 1000 == n and slots % 1000 != 0
+
+
+def test_scrubbed_frames_are_valid_utf8(dirty):
+    d, _ = dirty
+    rows = publish.wire_frames(d.filter(F.col("_kind") == "encoding_problem"), scrub=True).collect()
+    assert rows
+    for r in rows:
+        text = bytes(r["value"]).decode("utf-8")
+        assert json.loads(text)["product_name"].startswith("Товар")
