@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.draws import hash_bytes, randint, uniform
-from bazaarflow.operators.joins import broadcast_if_small
-from bazaarflow.operators.lineage import latest_earlier
+from bazaarflow.operators.lineage import CARRY_BLOCK, carry_forward
 from bazaarflow.operators.routing import is_normal
 from bazaarflow.schemas import (
     INJECTABLE_FIELDS,
@@ -221,19 +220,26 @@ def inject_duplicates(
     """
     drawn = _hit(seed, "duplicate", rate, key, hit)
     payload = [c for c in df.columns if c not in (file_col, order_col, *keep)]
-    staged = df.withColumn("_drawn", drawn)
-    # The first normal row of a file always stays normal, so a normal row has an earlier normal
-    # row (after injection) exactly when it lies after its file's first normal row: one small
-    # aggregate per file instead of a second carry pass.
-    firsts = broadcast_if_small(
-        df.filter(is_normal(F.col("data_quality"))).groupBy(file_col).agg(F.min(order_col).alias("_first_normal"))
+    normal = is_normal(F.col("data_quality"))
+    row = F.struct(F.col(order_col).alias("line"), F.struct(*[F.col(c) for c in payload]).alias("value"))
+    # A row can be copied when it stays normal after injection: normal and not drawn, or the
+    # first normal row of its file (which has nothing earlier to copy, so it stays as it is).
+    staged = df.withColumn("_drawn", drawn).select(
+        "*",
+        F.when(normal & ~F.col("_drawn"), row).alias("_keep"),
+        F.when(normal, row).alias("_norm"),
     )
-    first_normal = staged.join(firsts, file_col, "left").withColumn(
-        "_has_prior_normal", F.coalesce(F.col(order_col) > F.col("_first_normal"), F.lit(False))
-    ).drop("_first_normal")
-    stays_normal = is_normal(F.col("data_quality")) & (~F.col("_drawn") | ~F.col("_has_prior_normal"))
-    found = latest_earlier(
-        first_normal, stays_normal, F.struct(*[F.col(c) for c in payload]), file_col=file_col, order_col=order_col
+    found = carry_forward(
+        staged,
+        file_col,
+        order_col,
+        CARRY_BLOCK,
+        running={"_local_keep": F.max("_keep")},
+        carried={"_carry_keep": (F.max("_keep"), "max", False), "_first_norm": (F.min("_norm"), "min", True)},
+    )
+    first = F.when(F.col("_first_norm.line") < F.col(order_col), F.col("_first_norm"))
+    found = found.withColumn("_src", F.greatest(F.col("_local_keep"), F.col("_carry_keep"), first)).drop(
+        "_keep", "_norm", "_local_keep", "_carry_keep", "_first_norm"
     )
     hit = F.col("_drawn") & F.col("_src").isNotNull()
     new = {c: F.when(hit, F.col(f"_src.value.{c}")).otherwise(F.col(c)) for c in payload}

@@ -14,7 +14,9 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
     """Mark a dimension for broadcast only after checking its row count against ``max_rows``.
 
     The count is a cheap scan of the dimension alone. A dimension that grows with the data set
-    past the limit is joined by shuffle instead, so executor memory never has to hold it.
+    past the limit is joined by shuffle instead, so executor memory never has to hold it. Use it
+    for stored dimensions only: tables derived from the facts are joined plainly and left to
+    adaptive execution, which measures them at run time without an extra pass.
     """
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
