@@ -11,7 +11,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name -> SQL text."""
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):

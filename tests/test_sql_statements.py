@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from bazaarflow.plans import audit, exports
-from bazaarflow.plans.reference_sql import reference_sql
+from bazaarflow.plans.sql_statements import sql_statements
 from tests.plain_model import normalise
 
 TABLES = ["topic_messages", "send_attempts", "anomaly_log", "event_records", "product_catalog", "anomaly_profiles",
@@ -36,7 +36,7 @@ def _duckdb(data_dir):
 
 
 def test_every_statement_has_a_query():
-    assert set(reference_sql()) == set(QUERIES)
+    assert set(sql_statements()) == set(QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -44,7 +44,7 @@ def test_every_statement_has_a_query():
 def test_query_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     con = _duckdb(data_dir)
-    expected = con.execute(reference_sql()[name]).fetchall()
+    expected = con.execute(sql_statements()[name]).fetchall()
     got = [tuple(r) for r in QUERIES[name](spark, data_dir).collect()]
     g, e = normalise(got), normalise(expected)
     assert len(g) == len(e)
