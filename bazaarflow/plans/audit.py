@@ -166,12 +166,23 @@ def train_anomaly_classifier(spark: SparkSession, data_dir: str, seed: int = 42)
 
     topic, catalog = _tables(spark, data_dir, "topic_messages", "product_catalog")
     decoded = decode_messages(topic, CLASSIFIER_COLUMNS)
-    features = classifier.content_features(decoded, catalog).persist()
+    # only the keys, the label and the numeric features are kept while training passes over them
+    features = (
+        classifier.content_features(decoded, catalog)
+        .select(*MESSAGE_KEY, "data_quality", *classifier.FEATURES)
+        .persist()
+    )
     held_out = F.pmod(F.col("msg_offset"), F.lit(5)) == 0
-    model = classifier.train(features.filter(~held_out), seed=seed)
-    scored = classifier.predict(model, features, [*MESSAGE_KEY, "data_quality"])
-    metrics = classifier.evaluate(scored.filter(held_out))
     root = scratch_path(spark, "anomaly-classifier")
+    try:
+        model = classifier.train(features.filter(~held_out), seed=seed)
+        classifier.predict(model, features, [*MESSAGE_KEY, "data_quality"]).write.mode("overwrite").parquet(
+            f"{root}/predictions"
+        )
+    finally:
+        features.unpersist()
+    scored = spark.read.parquet(f"{root}/predictions")
+    metrics = classifier.evaluate(scored.filter(held_out))
     model.write().overwrite().save(f"{root}/model")
     spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1).write.mode("overwrite").text(
         f"{root}/metrics"
