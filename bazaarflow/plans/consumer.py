@@ -109,3 +109,28 @@ def minute_stats_upsert(spark: SparkSession, data_dir: str, loads_per_run: str =
         load_id = start.strftime("%Y%m%d%H%M%S")
         upsert.merge_load(spark, store, decode_messages(load, ROLLUP_COLUMNS), load_id)
     return upsert.stored_minute_stats(spark, store)
+
+
+def land_decoded_topic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Decode the topic once and land it as typed Parquet, partitioned by UTC arrival date.
+
+    Repeated analysis then reads compact typed columns with column and partition pruning instead
+    of re-parsing every payload; the operators in ``bazaarflow.operators`` take the landed table
+    directly (for example ``rollups.minute_stats(spark.read.parquet(target))``). Rows are range
+    partitioned and sorted by (date, partition, offset) so readers can skip row groups by min/max.
+    """
+    from bazaarflow.session import scratch_path
+
+    decoded = decode_messages(topic(spark, data_dir), [*DECODED_COLUMNS, "msg_key"])
+    out = target or scratch_path(spark, "decoded-topic")
+    landed = decoded.withColumn("arrival_date", F.to_date("broker_time"))
+    # range partitioning keeps tasks balanced even when one day holds most of the traffic
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        landed.repartitionByRange(n, "arrival_date", "kafka_partition", "msg_offset")
+        .sortWithinPartitions("arrival_date", "kafka_partition", "msg_offset")
+        .write.mode("overwrite")
+        .partitionBy("arrival_date")
+        .parquet(out)
+    )
+    return spark.read.parquet(out)

@@ -183,3 +183,15 @@ def test_merged_hourly_sketches_equal_a_daily_sketch(spark, data_root):
         .collect()
     )
     assert merged == {(r["date"], r["marketplace"]): r["u"] for r in direct}
+
+
+def test_landed_topic_feeds_the_rollups(spark, data_root, tmp_dir):
+    from bazaarflow.operators import rollups
+    from tests.plain_model import normalise
+
+    data_dir = f"{data_root}/sf0.01"
+    landed = consumer.land_decoded_topic(spark, data_dir, tmp_dir + "/landed")
+    assert landed.count() == consumer.decode_topic_messages(spark, data_dir).count()
+    again = spark.read.parquet(tmp_dir + "/landed")
+    got = [tuple(r) for r in rollups.minute_stats(again).collect()]
+    assert normalise(got) == normalise([tuple(r) for r in consumer.minute_stats(spark, data_dir).collect()])
