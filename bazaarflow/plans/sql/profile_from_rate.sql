@@ -4,14 +4,14 @@ WITH r AS (
 ), valid AS (
     SELECT request_id, rate FROM r
     WHERE cnt <= 100000 AND rate IS NOT NULL AND NOT isnan(rate) AND rate >= 0 AND rate <= 1
-), kinds(position, kind) AS (
-    VALUES (0, 'normal'), (1, 'missing_fields'), (2, 'extra_quotes'), (3, 'negative_price'), (4, 'huge_price'),
-           (5, 'future_timestamp'), (6, 'malformed_json'), (7, 'duplicate'), (8, 'null_values'),
-           (9, 'sql_injection'), (10, 'binary_garbage'), (11, 'encoding_problem'), (12, 'empty_record')
+), positions AS (
+    SELECT request_id, rate, unnest(range(13)) AS position FROM valid
 )
-SELECT v.request_id,
-       k.position,
-       k.kind,
-       CASE WHEN k.position = 0 THEN 1.0 - v.rate ELSE v.rate / 12.0 END AS probability,
-       CASE WHEN k.position = 12 THEN 1.0 ELSE 1.0 - v.rate + k.position * v.rate / 12.0 END AS upper_bound
-FROM valid v CROSS JOIN kinds k
+SELECT request_id,
+       position::INTEGER AS position,
+       ['normal', 'missing_fields', 'extra_quotes', 'negative_price', 'huge_price', 'future_timestamp',
+        'malformed_json', 'duplicate', 'null_values', 'sql_injection', 'binary_garbage', 'encoding_problem',
+        'empty_record'][position + 1] AS kind,
+       CASE WHEN position = 0 THEN 1.0 - rate ELSE rate / 12.0 END AS probability,
+       CASE WHEN position = 12 THEN 1.0 ELSE 1.0 - rate + position * rate / 12.0 END AS upper_bound
+FROM positions
