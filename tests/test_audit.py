@@ -292,6 +292,7 @@ def test_late_arrival_report(spark, case):
 
 
 def test_strict_target_split(spark, tmp_dir):
+    # made-up rows with nulls in the required columns
     rows = spark.createDataFrame(
         [(1, "a", None), (2, None, None), (3, "c", 5)], "id int, name string, price int"
     )

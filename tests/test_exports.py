@@ -284,6 +284,7 @@ def test_profile_thresholds(spark, case):
 
 def test_publish_counts_sent_and_failed(spark, tmp_dir):
     from bazaarflow.sources import files
+    # made-up frames: two sendable, one without a value
     frames = spark.createDataFrame([(b"k", b"{}"), (None, b"{}"), (b"k", None)], "key binary, value binary")
     assert files.publish_frames(frames, tmp_dir + "/frames") == {"sent": 2, "failed": 1}
     assert spark.read.parquet(tmp_dir + "/frames").count() == 2

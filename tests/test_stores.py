@@ -17,6 +17,7 @@ DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 def test_jdbc_batches_are_written_once(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    # made-up minute rows; one carries a control character the store must not receive
     rows = spark.createDataFrame(
         [(dt.datetime(2026, 3, 2, 10, 0, 0, 700), "Книги\x01", "Ozon", 2, 400, 200.0, 0),
          (dt.datetime(2026, 3, 2, 10, 1), None, "Ozon", 1, None, None, 0)],
