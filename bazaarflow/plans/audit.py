@@ -10,7 +10,7 @@ from bazaarflow.operators import delivery, rules
 from bazaarflow.operators.decode import decode_messages
 from bazaarflow.operators.routing import anomaly_feed as anomaly_feed_op
 from bazaarflow.operators.routing import normal_branch
-from bazaarflow.session import scratch_path, use_utc
+from bazaarflow.session import materialize, scratch_path, use_utc
 from bazaarflow.sources import files
 from bazaarflow.sources.tables import MESSAGE_KEY, read_table
 
@@ -114,6 +114,8 @@ def content_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose content copies an earlier normal event under another id."""
     (topic,) = _tables(spark, data_dir, "topic_messages")
     decoded = decode_messages(topic, ["broker_time", "record_id", "data_quality", *rules.CONTENT_FIELDS])
+    # the decoded messages feed three branches; they are decoded once and read back
+    decoded = materialize(decoded.filter(F.col("record_id").isNotNull()), "content-duplicates-input")
     return rules.content_duplicates(decoded, MESSAGE_KEY)
 
 

@@ -34,3 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and return it read back.
+
+    Used where one costly intermediate result feeds several branches of a plan: the branches
+    read the written table instead of recomputing it, and the lineage is cut in shared storage
+    (so a lost executor does not force the whole upstream to rerun).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
