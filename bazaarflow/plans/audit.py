@@ -123,7 +123,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal events a 5-minute watermark would drop, with how late each was."""
     (topic,) = _tables(spark, data_dir, "topic_messages")
     decoded = decode_messages(topic, ["broker_time", "timestamp", "data_quality"])
-    counted = normal_branch(decoded).filter(F.col("timestamp").isNotNull())
+    counted = normal_branch(decoded).filter(F.col("timestamp").isNotNull()).select(
+        *MESSAGE_KEY, "broker_time", "timestamp"
+    )
+    # range partitioning samples its input and the carry reads it twice: decode once, read back
+    counted = materialize(counted, "late-arrival-input")
     return rules.late_arrivals(counted, MESSAGE_KEY, delay_seconds=300)
 
 
