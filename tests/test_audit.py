@@ -302,3 +302,15 @@ def test_strict_target_split(spark, tmp_dir):
     ]
     assert spark.read.parquet(tmp_dir + "/target").count() == 1
     assert spark.read.parquet(tmp_dir + "/rejects").count() == 2
+
+
+def test_deduplicated_topic_keeps_the_earliest_copy(spark, case):
+    data_dir, msgs = case
+    groups = defaultdict(list)
+    for m in msgs:
+        groups[(m["msg_key"], m["msg_value"])].append(m)
+    exp = []
+    for (k, v), rows in groups.items():
+        first = min(rows, key=_order)
+        exp.append((*_key(first), _utc(first["broker_time"]), k, v))
+    assert_same_rows(audit.deduplicated_topic(spark, data_dir), exp)
