@@ -141,3 +141,17 @@ def test_scrubbed_frames_are_valid_utf8(dirty):
     for r in rows:
         text = bytes(r["value"]).decode("utf-8")
         assert json.loads(text)["product_name"].startswith("Товар")
+
+
+def test_roundtrip_accounting_keeps_every_label(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    rows = {r["kind"]: r for r in producer.publish_roundtrip_accounting(spark, data_dir).collect()}
+    products = spark.read.parquet(f"{data_dir}/product_catalog.parquet").count()
+    assert sum(r["emitted"] for r in rows.values()) == producer.EVENTS_PER_PRODUCT * products
+    for kind, r in rows.items():
+        if kind == "data_gap":
+            assert r["emitted"] == 0 and r["slots"] >= 1
+        elif kind in ("malformed_json", "binary_garbage", "empty_record"):
+            assert r["unlabelled"] == r["emitted"] and r["label_kept"] == 0
+        else:
+            assert r["label_kept"] == r["emitted"] and r["unlabelled"] == 0
