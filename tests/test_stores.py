@@ -50,3 +50,12 @@ def test_merged_loads_equal_one_batch_computation(spark, data_root, tmp_dir):
     merged = [tuple(r) for r in upsert.stored_minute_stats(spark, store).collect()]
     once = [tuple(r) for r in consumer.minute_stats(spark, data_dir).collect()]
     assert normalise(merged) == normalise(once)
+
+
+def test_jdbc_job_stores_the_closed_minute_windows(spark, data_root):
+    from bazaarflow.streaming import jobs
+
+    data_dir = f"{data_root}/sf0.01"
+    stored = [tuple(r) for r in jobs.store_minute_stats_jdbc(spark, data_dir).collect()]
+    table = [tuple(r) for r in jobs.marketplace_stream_job(spark, data_dir).collect()]
+    assert normalise(stored) == normalise(table)
