@@ -7,7 +7,8 @@ two sets with 75% in common share one of the 40 bands but for about one pair in
 
 Documents with equal sets are handled once. A band value that many sets share is not expanded into
 pairs: its members are first compared with single leaders, and only members that these comparisons
-leave in different groups are then compared with each other.
+leave in different groups are then compared with each other, if enough of their shingles occur in
+more than one of the documents left.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -109,6 +110,20 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each document, cut to 32 bits."""
+    for batch in batches:
+        for node, found in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text"))):
+            short = np.unique((found >> np.uint64(32)).astype(np.uint32)).view(np.int32)
+            yield pa.record_batch([pa.array(np.full(len(short), node)), pa.array(short)], ["node", "shingle"])
+
+
+def _within_reach(a: str, b: str) -> Column:
+    """Whether two sets can have 75% in common, given how many shingles each may share at all."""
+    most = F.least(f"may_share_{a}", f"may_share_{b}")
+    return 100 * most >= PERCENT * (F.col(f"n_{a}") + F.col(f"n_{b}") - most)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row of ``docs`` (doc_id, text).
 
@@ -150,18 +165,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ordered = [F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")]
     first = crowded.groupBy("node").agg(F.min("leader").alias("leader")).filter("node != leader").select(*ordered)
     known = components(same_id.union(links(first)))
+
+    def parted(rows: DataFrame) -> DataFrame:
+        """Band values whose members are in different groups, with one member as leader."""
+        leader = F.min(F.struct(F.xxhash64("node"), *[F.col(c) for c in rows.columns if c != "key"])).alias("leader")
+        return rows.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"), leader).filter("g < h").select("key", "leader")
+
+    rows = grouped(known, crowded.select("key", "node"))
+    left = rows.join(parted(rows).select("key"), "key", "left_semi").select("node").distinct()
+    words = texts.join(left, "node", "left_semi").mapInArrow(_exploded, "node bigint, shingle int")
+    shared = words.groupBy("shingle").agg(F.count("*").alias("rows")).filter("rows > 1").select("shingle")
+    reach = words.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("may_share"))
+    # 32-bit cuts of different shingles of one document may fall together: at most n is lost, so add it back
+    lost = words.groupBy("node").agg(F.count("*").alias("cut"))
+    reach = reach.join(lost, "node").join(side.select("node", "n"), "node")
+    reach = reach.select("node", "n", (F.col("may_share") + F.col("n") - F.col("cut")).alias("may_share"))
+    crowded = crowded.select("key", "node").join(reach.filter(100 * F.col("may_share") >= PERCENT * F.col("n")), "node").checkpoint()
     for leaders_only in (True, False):
-        open_rows = grouped(known, crowded.select("key", "node"))
-        parted = open_rows.groupBy("key").agg(
-            F.min("group").alias("g"), F.max("group").alias("h"), F.min(F.struct(F.xxhash64("node"), "node", "group")).alias("leader")
-        )
-        parted = parted.filter("g < h").select("key", F.col("leader.node").alias("leader"), F.col("leader.group").alias("leader_group"))
+        rows = grouped(known, crowded)
+        split = parted(rows)
         if leaders_only:
-            pairs = open_rows.join(parted, "key").filter("group != leader_group").select(*ordered)
+            other = split.select("key", "leader.*")
         else:
-            left = open_rows.join(parted.select("key"), "key", "left_semi")
-            right = left.select("key", F.col("node").alias("leader"), F.col("group").alias("leader_group"))
-            pairs = left.join(right, "key").filter("node > leader and group != leader_group").select(*ordered)
+            rows = rows.join(split.select("key"), "key", "left_semi")
+            other = rows
+        other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "may_share", "group")])
+        here = rows.select("key", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "may_share", "group")])
+        met = here.join(other, "key").filter((F.col("group_a") != F.col("group_b")) & _within_reach("a", "b"))
+        if not leaders_only:
+            met = met.filter("node_a > node_b")
+        pairs = met.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b"))
         found = links(pairs.distinct()).checkpoint()
         if not found.isEmpty():
             known = components(known.toDF("a", "b").union(found))
