@@ -167,8 +167,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = components(same_id.union(links(first)))
 
     def parted(rows: DataFrame) -> DataFrame:
-        """Band values whose members are in different groups, with one member as leader."""
-        leader = F.min(F.struct(F.xxhash64("node"), *[F.col(c) for c in rows.columns if c != "key"])).alias("leader")
+        """Band values whose members are in different groups, with the member as leader that shares
+        the largest part of its shingles with others."""
+        leader = F.max(F.struct(*[c for c in ("share", "node", "n", "may_share", "group") if c in rows.columns])).alias("leader")
         return rows.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"), leader).filter("g < h").select("key", "leader")
 
     rows = grouped(known, crowded.select("key", "node"))
@@ -180,7 +181,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lost = words.groupBy("node").agg(F.count("*").alias("cut"))
     reach = reach.join(lost, "node").join(side.select("node", "n"), "node")
     reach = reach.select("node", "n", (F.col("may_share") + F.col("n") - F.col("cut")).alias("may_share"))
-    crowded = crowded.select("key", "node").join(reach.filter(100 * F.col("may_share") >= PERCENT * F.col("n")), "node").checkpoint()
+    reach = reach.filter(100 * F.col("may_share") >= PERCENT * F.col("n")).withColumn("share", F.col("may_share") / F.col("n"))
+    crowded = crowded.select("key", "node").join(reach, "node").checkpoint()
     for leaders_only in (True, False):
         rows = grouped(known, crowded)
         split = parted(rows)
@@ -189,10 +191,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         else:
             rows = rows.join(split.select("key"), "key", "left_semi")
             other = rows
-        other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "may_share", "group")])
-        here = rows.select("key", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "may_share", "group")])
+        other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("share", "node", "n", "may_share", "group")])
+        here = rows.select("key", *[F.col(c).alias(f"{c}_a") for c in ("share", "node", "n", "may_share", "group")])
         met = here.join(other, "key").filter((F.col("group_a") != F.col("group_b")) & _within_reach("a", "b"))
-        if not leaders_only:
+        if leaders_only:
+            met = met.groupBy("node_a").agg(F.max(F.struct("share_b", "node_b"))["node_b"].alias("node_b"))
+        else:
             met = met.filter("node_a > node_b")
         pairs = met.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b"))
         found = links(pairs.distinct()).checkpoint()
