@@ -1,9 +1,9 @@
 """Subword token ids of texts, encoded once per distinct word and worker.
 
-No token of a byte-level BPE vocabulary with the usual split pattern spans a space that follows a
-word. So a text is cut before such spaces, every distinct piece is encoded once by the tokenizers
-library, and texts are put together from numpy tables of pieces. Texts with longer runs of white
-space, which the pattern treats as a unit, are encoded as one piece.
+No token of a byte-level BPE vocabulary with the usual split pattern spans a single space or line
+feed between two words. So a text is cut before these, every distinct piece is encoded once by the
+tokenizers library, and texts are put together from numpy tables of pieces. Texts with longer runs
+of white space, which the pattern treats as a unit, are encoded as one piece.
 """
 
 from __future__ import annotations
@@ -14,11 +14,19 @@ from itertools import repeat
 
 import numpy as np
 
-RUN = re.compile(r"\s (?:\s|\Z)")
+RUN = re.compile(r"\s\s")
 #: Pieces remembered by a worker; beyond that it starts anew.
 REMEMBERED = 1 << 20
 #: Marks the piece at the start of a text, which has no space before it; no valid text holds it.
 FIRST = "\ud800"
+#: Stands for a line feed before a piece, which otherwise has a space there.
+LINE = "\ud801"
+
+
+def _original(piece: str) -> str:
+    if piece.startswith(FIRST):
+        return piece[1:]
+    return "\n" + piece[1:] if piece.startswith(LINE) else " " + piece
 
 
 class Encoder:
@@ -38,7 +46,7 @@ class Encoder:
     def _learn(self, pieces: list[str]) -> None:
         for start in range(0, len(pieces), 4096):
             part = pieces[start : start + 4096]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([piece[1:] if piece[:1] == FIRST else " " + piece for piece in part], add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([_original(piece) for piece in part], add_special_tokens=False)]
             count, used = len(self.known), self.ends[len(self.known)]
             ends = used + np.cumsum([len(ids) for ids in found])
             if ends[-1] > len(self.ids):
@@ -56,7 +64,7 @@ class Encoder:
         pieces: list[str] = []
         counts = []
         for text in texts:
-            cut = [text] if RUN.search(text) else text.split(" ")
+            cut = [text] if RUN.search(text) else text.replace("\n", " " + LINE).split(" ")
             counts.append(len(cut))
             cut[0] = FIRST + cut[0]
             pieces += cut
