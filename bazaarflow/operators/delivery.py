@@ -191,9 +191,13 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
-    """The topic with each group of identical (key, value) messages cut to its earliest message."""
+    """The topic with each group of identical (key, value) messages cut to its earliest message.
+
+    Messages without a decoded ``record_id`` are events of their own, however alike their bytes.
+    """
     order = F.struct("broker_time", "topic", "kafka_partition", "msg_offset")
-    first = messages.groupBy("msg_key", "msg_value").agg(F.min(order).alias("_first"))
+    own = F.when(F.col("record_id").isNull(), F.struct("topic", "kafka_partition", "msg_offset")).alias("_own")
+    first = messages.groupBy("msg_key", "msg_value", own).agg(F.min(order).alias("_first"))
     return first.select(
         F.col("_first.topic").alias("topic"),
         F.col("_first.kafka_partition").alias("kafka_partition"),

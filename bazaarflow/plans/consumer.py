@@ -49,7 +49,7 @@ def hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_trends_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly trends per category with sketched distinct sessions (5% relative standard deviation)."""
+    """Hourly trends per category with sketched distinct sessions (1% relative standard deviation)."""
     return rollups.hourly_trends(decode_messages(topic(spark, data_dir), ROLLUP_COLUMNS), exact_sessions=False)
 
 

@@ -308,9 +308,10 @@ def test_deduplicated_topic_keeps_the_earliest_copy(spark, case):
     data_dir, msgs = case
     groups = defaultdict(list)
     for m in msgs:
-        groups[(m["msg_key"], m["msg_value"])].append(m)
+        own = None if m["record_id"] is not None else _key(m)
+        groups[(m["msg_key"], m["msg_value"], own)].append(m)
     exp = []
-    for (k, v), rows in groups.items():
+    for (k, v, _), rows in groups.items():
         first = min(rows, key=_order)
         exp.append((*_key(first), _utc(first["broker_time"]), k, v))
     assert_same_rows(audit.deduplicated_topic(spark, data_dir), exp)

@@ -77,8 +77,8 @@ def test_kinds_follow_the_default_profile(dirty):
     kinds = Counter(r["_kind"] for r in d.select("_kind").collect())
     n = sum(kinds.values())
     assert n == N - N // 1000
-    for kind, p, _ in DEFAULT_PROFILE:
-        expected = p if kind != "normal" else 1 - sum(q for k, q, _ in DEFAULT_PROFILE if k != "normal")
+    for kind, p in DEFAULT_PROFILE:
+        expected = p if kind != "normal" else 1 - sum(q for k, q in DEFAULT_PROFILE if k != "normal")
         assert _within(kinds.get(kind, 0), n, expected), kind
     logged = Counter(r["type"] for r in log.collect())
     assert logged["data_gap"] == N // 1000
