@@ -7,8 +7,8 @@ two sets with 75% in common share one of the 40 bands but for about one pair in
 
 Documents with equal sets are handled once. A band value that many sets share is not expanded into
 pairs: its members are first compared with single leaders, and only members that these comparisons
-leave in different groups are then compared with each other, if enough of their shingles occur in
-more than one of the documents left.
+leave in different groups are then compared with each other, if they share one of their rarest
+shingles.
 """
 
 from __future__ import annotations
@@ -124,6 +124,25 @@ def _within_reach(a: str, b: str) -> Column:
     return 100 * most >= PERCENT * (F.col(f"n_{a}") + F.col(f"n_{b}") - most)
 
 
+def _rare_in_common(words: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (node, n, group) in different groups that may have 75% in common.
+
+    Each node's shingles are put in order, the rarest first. Two sets with 75% in common share one
+    of the first quarter of each (and one more), and after the first that they share, enough must
+    follow in both. ``words``: (node, shingle) of the nodes.
+    """
+    counts = words.groupBy("shingle").agg(F.count("*").alias("rows"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("rows", "shingle"))
+    rare = words.join(counts, "shingle").withColumn("place", place).filter("rows > 1").join(nodes, "node")
+    rare = rare.filter(100 * (F.col("place") - 1) <= (100 - PERCENT) * F.col("n")).withColumn("after", F.col("n") - F.col("place") + 1).checkpoint()
+    split = rare.groupBy("shingle").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h").select("shingle")
+    rare = rare.join(split, "shingle", "left_semi")
+    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "group", "after")]) for side in "ab")
+    enough = (100 + PERCENT) * F.least("after_a", "after_b") >= PERCENT * (F.col("n_a") + F.col("n_b"))
+    met = a.join(b, "shingle").filter((F.col("node_a") > F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & enough)
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row of ``docs`` (doc_id, text).
 
@@ -183,25 +202,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reach = reach.select("node", "n", (F.col("may_share") + F.col("n") - F.col("cut")).alias("may_share"))
     reach = reach.filter(100 * F.col("may_share") >= PERCENT * F.col("n")).withColumn("share", F.col("may_share") / F.col("n"))
     crowded = crowded.select("key", "node").join(reach, "node").checkpoint()
-    for leaders_only in (True, False):
-        rows = grouped(known, crowded)
-        split = parted(rows)
-        if leaders_only:
-            other = split.select("key", "leader.*")
-        else:
-            rows = rows.join(split.select("key"), "key", "left_semi")
-            other = rows
-        other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("share", "node", "n", "may_share", "group")])
-        here = rows.select("key", *[F.col(c).alias(f"{c}_a") for c in ("share", "node", "n", "may_share", "group")])
-        met = here.join(other, "key").filter((F.col("group_a") != F.col("group_b")) & _within_reach("a", "b"))
-        if leaders_only:
-            met = met.groupBy("node_a").agg(F.max(F.struct("share_b", "node_b"))["node_b"].alias("node_b"))
-        else:
-            met = met.filter("node_a > node_b")
-        pairs = met.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b"))
-        found = links(pairs.distinct()).checkpoint()
-        if not found.isEmpty():
-            known = components(known.toDF("a", "b").union(found))
+    rows = grouped(known, crowded)
+    columns = ("share", "node", "n", "may_share", "group")
+    here, other = (df.select("key", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for df, side in ((rows, "a"), (parted(rows).select("key", "leader.*"), "b")))
+    met = here.join(other, "key").filter((F.col("group_a") != F.col("group_b")) & _within_reach("a", "b"))
+    met = met.groupBy("node_a").agg(F.max(F.struct("share_b", "node_b"))["node_b"].alias("node_b"))
+    found = links(met.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct()).checkpoint()
+    if not found.isEmpty():
+        known = components(known.toDF("a", "b").union(found))
+
+    rows = grouped(known, crowded)
+    left = rows.join(parted(rows).select("key"), "key", "left_semi").select("node", "n", "group").distinct().checkpoint()
+    words = texts.join(left, "node", "left_semi").mapInArrow(_exploded, "node bigint, shingle int")
+    found = links(_rare_in_common(words, left)).checkpoint()
+    if not found.isEmpty():
+        known = components(known.toDF("a", "b").union(found))
     texts.unpersist()
 
     of_set = sets.withColumnRenamed("first_id", "node").join(known, "node", "left")
