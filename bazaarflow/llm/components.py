@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Links that one task takes. Few links then need few tasks, and no shuffle at all if one is enough.
+LINKS_PER_TASK = 1 << 20
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (a, b) but the smallest of each component.
@@ -19,10 +22,11 @@ def components(links: DataFrame) -> DataFrame:
         now = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if now == seen or not now[0]:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = now
-        both = pairs.union(pairs.select("b", "a"))
+        seen, tasks = now, 1 + now[0] // LINKS_PER_TASK
+        both = pairs.union(pairs.select("b", "a")).coalesce(tasks)
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b")
-        pairs = smaller.union(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        both = smaller.union(least.select("a", F.col("least").alias("b")))
+        pairs = both.coalesce(tasks).distinct().checkpoint()
