@@ -1,9 +1,7 @@
-"""Merging minute statistics from successive loads into a stored table by key.
+"""Minute statistics from successive loads, stored by load and added up by key when read.
 
-Parquet has no MERGE, so the stored table is copy-on-write: every merge writes a new version
-folder and readers take the highest version. Each load's own contribution is also kept, by load
-id, so repeating a load adds only the difference from its previous run (zero for an exact
-repeat) and the merged totals stay those of all messages counted once.
+A load is one folder, written once. Repeating a load, also after a write that was broken off,
+replaces that folder, so every message counts once.
 """
 
 from __future__ import annotations
@@ -45,90 +43,27 @@ def load_contribution(events: DataFrame) -> DataFrame:
     )
 
 
-def _list_versions(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        m = re.fullmatch(rf"{prefix}=(\d+)", status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def _empty(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], STORED)
-
-
-def current_table(spark: SparkSession, store: str) -> DataFrame:
-    versions = _list_versions(spark, os.path.join(store, "merged"), "version")
-    if not versions:
-        return _empty(spark)
-    return spark.read.schema(STORED).parquet(os.path.join(store, "merged", f"version={versions[-1]}"))
-
-
-def _key_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    cond = None
-    for k in GROUP_KEY:
-        e = left[k].eqNullSafe(right[f"r_{k}"])
-        cond = e if cond is None else cond & e
-    return left.join(right, cond, how)
-
-
-def _renamed(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"r_{c}") for c in df.columns])
-
-
-def _add(left: DataFrame, right: DataFrame, sign: int) -> DataFrame:
-    joined = _key_join(left, _renamed(right), "full_outer")
-    keys = [F.coalesce(F.col(k), F.col(f"r_{k}")).alias(k) for k in GROUP_KEY]
-    sums = [
-        (F.coalesce(F.col(m), F.lit(0)) + F.lit(sign) * F.coalesce(F.col(f"r_{m}"), F.lit(0))).cast("long").alias(m)
-        for m in MEASURES
-    ]
-    return joined.select(*keys, *sums)
-
-
 def merge_load(spark: SparkSession, store: str, events: DataFrame, load_id: str) -> None:
-    """Merge one load into the stored table: update existing keys, insert new ones.
+    """Store one load's sums; a repeated load id replaces its earlier sums.
 
-    ``events`` holds the load's distinct decoded messages. Repeating a load id replaces that
-    load's contribution, so an exact repeat leaves the totals unchanged.
+    ``events`` holds the load's distinct decoded messages.
     """
     if not re.fullmatch(r"[A-Za-z0-9_\-]+", load_id):
         raise ValueError("load ids may hold letters, digits, '_' and '-' only")
-    loads = os.path.join(store, "loads")
-    contribution = load_contribution(events)
-    previous_path = os.path.join(loads, f"load={load_id}")
-    repeated = load_id in {str(v) for v in _load_ids(spark, loads)}
-    previous = spark.read.schema(STORED).parquet(previous_path) if repeated else _empty(spark)
-    delta = _add(contribution, previous, -1)
-    merged = _add(current_table(spark, store), delta, 1).filter(F.col("transactions") != 0)
-    versions = _list_versions(spark, os.path.join(store, "merged"), "version")
-    next_version = (versions[-1] + 1) if versions else 0
-    merged.write.mode("overwrite").parquet(os.path.join(store, "merged", f"version={next_version}"))
-    staged = os.path.join(loads, f"staged-{load_id}-{next_version}")
-    contribution.write.mode("overwrite").parquet(staged)
-    spark.read.schema(STORED).parquet(staged).write.mode("overwrite").parquet(previous_path)
-
-
-def _load_ids(spark: SparkSession, loads: str) -> list[str]:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(loads)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    return [n.split("=", 1)[1] for n in names if n.startswith("load=")]
+    load_contribution(events).write.mode("overwrite").parquet(os.path.join(store, f"load={load_id}"))
+
+
+def _stored_loads(spark: SparkSession, store: str) -> DataFrame:
+    path = spark._jvm.org.apache.hadoop.fs.Path(store)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).parquet(store)
 
 
 def stored_minute_stats(spark: SparkSession, store: str) -> DataFrame:
-    """The merged table as minute statistics."""
-    t = current_table(spark, store)
-    return t.select(
+    """The minute statistics of all stored loads together."""
+    merged = _stored_loads(spark, store).groupBy(*GROUP_KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return merged.select(
         *GROUP_KEY,
         "transactions",
         F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue"),

@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaarflow.operators import upsert
@@ -52,6 +53,22 @@ def test_merged_loads_equal_one_batch_computation(spark, data_root, tmp_dir):
     assert normalise(merged) == normalise(once)
 
 
+def test_a_load_broken_off_counts_once_after_its_retry(spark, data_root, tmp_dir, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    events = decode_messages(spark.read.parquet(f"{data_dir}/topic_messages.parquet"), consumer.ROLLUP_COLUMNS)
+    store = f"{tmp_dir}/broken-off"
+    assert upsert.stored_minute_stats(spark, store).count() == 0
+    fails = F.udf(lambda n: 1 // 0, "long")
+    whole = upsert.load_contribution
+    with monkeypatch.context() as broken:
+        broken.setattr(upsert, "load_contribution", lambda e: whole(e).withColumn("priced", fails("priced")))
+        with pytest.raises(Exception, match="division|ZeroDivision"):
+            upsert.merge_load(spark, store, events, "a")
+    upsert.merge_load(spark, store, events, "a")
+    merged = [tuple(r) for r in upsert.stored_minute_stats(spark, store).collect()]
+    assert normalise(merged) == normalise([tuple(r) for r in consumer.minute_stats(spark, data_dir).collect()])
+
+
 def test_jdbc_job_stores_the_closed_minute_windows(spark, data_root):
     from bazaarflow.streaming import jobs
 
