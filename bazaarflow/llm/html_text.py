@@ -34,6 +34,11 @@ MARKS = re.compile(
     r"newsletter|subscribe|signup|login|popup|modal|overlay|search|pagination|pager|toolbar|skip-?link)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Of these, the words for text that isn't the page's own; such text can be longer than the article.
+FOREIGN = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notices?|comments?|respond|replies|disqus\w*|related|newsletter)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
 PUNCTUATION = ".,;:!?。，；：！？、"
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -42,7 +47,7 @@ TOKEN = re.compile(
     |<[a-z/!?][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden)(?![\w-])\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 #: A block closes an open paragraph; these also close an open element of their own kind.
 PARAGRAPH = frozenset({"p"})
 CLOSED_BY = {
@@ -51,6 +56,7 @@ CLOSED_BY = {
 }
 NO_SCOPES: frozenset[str] = frozenset()
 SCOPES = frozenset("article section div main td th li table ul ol body aside nav footer header form blockquote".split())
+UNMARKED = frozenset("html body article main".split())
 SPREAD = 0.5
 
 
@@ -69,14 +75,19 @@ class _Text(NamedTuple):
     inside: tuple[int, ...] = ()
 
 
-def _hidden(tag: str, attributes: str, open_tags: list[_Element]) -> bool:
-    if tag in UNSEEN or tag in FURNITURE:
+def _hidden(tag: str, attributes: dict[str, str], open_tags: list[_Element]) -> bool:
+    if tag in UNSEEN or tag in FURNITURE and tag != "form":
         return True
     if tag == "header":  # an article's own header holds its title
         return not any(element.name in ("article", "main") for element in open_tags)
-    if tag in ("html", "body", "article", "main"):
-        return False
-    return any(name == "hidden" or MARKS.search(value.strip("\"'")) for name, value in ATTRIBUTE.findall(attributes))
+    return "hidden" in attributes and tag not in UNMARKED
+
+
+def _marks(tag: str, attributes: dict[str, str]) -> str:
+    """The names that mark an element as furniture, unless it turns out to hold the article."""
+    if tag == "form":
+        return tag
+    return "" if tag in UNMARKED else " ".join(v for k, v in attributes.items() if k in ("class", "id", "role") and MARKS.search(v))
 
 
 def _close(open_tags: list[_Element], ends: frozenset[str] | set[str], scopes: frozenset[str]) -> None:
@@ -89,10 +100,12 @@ def _close(open_tags: list[_Element], ends: frozenset[str] | set[str], scopes: f
             return
 
 
-def text_nodes(html: str) -> tuple[list[_Text], dict[int, str]]:
-    """The visible text nodes of a page in order, with block boundaries, and the names of its elements."""
+def text_nodes(html: str) -> tuple[list[_Text], dict[int, str], dict[int, str]]:
+    """The visible text nodes of a page in order, with block boundaries, the names of its elements,
+    and the marks of those that may be furniture."""
     nodes: list[_Text] = []
     names: dict[int, str] = {}
+    marked: dict[int, str] = {}
     open_tags = [_Element("", False, "/", ())]
     at = 0
     for found in TOKEN.finditer(html):
@@ -115,18 +128,48 @@ def text_nodes(html: str) -> tuple[list[_Text], dict[int, str]]:
         if tag not in VOID:
             parent, number = open_tags[-1], len(names)
             names[number] = tag
-            hidden = parent.hidden or _hidden(tag, found["attributes"] or "", open_tags)
+            attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(found["attributes"] or "")}
+            hidden = parent.hidden or _hidden(tag, attributes, open_tags)
+            if not hidden and (marks := _marks(tag, attributes)):
+                marked[number] = marks
             path = parent.path if inline else f"{parent.path}{tag}/"
             open_tags.append(_Element(tag, hidden, path, (*parent.inside, number)))
     if at < len(html) and not open_tags[-1].hidden:
         nodes.append(_Text(unescape(html[at:]), open_tags[-1].path, open_tags[-1].inside))
-    return nodes, names
+    return nodes, names, marked
+
+
+def _furniture(texts: list[_Text], names: dict[int, str], marked: dict[int, str]) -> set[int]:
+    """The marked elements without those around the article: they hold a main element or most of the
+    content, a form any article. Names for foreign text count unless nearly all text is in the element."""
+    chosen = content_paths(texts)
+    content: dict[int, int] = defaultdict(int)
+    whole: dict[int, int] = defaultdict(int)
+    around: set[int] = set()
+    for node in texts:
+        for i, element in enumerate(node.inside):
+            whole[element] += len(node.text)
+            content[element] += len(node.text) if node.path in chosen else 0
+            if names[element] == "main":
+                around.update(node.inside[:i])
+            elif names[element] == "article":
+                around.update(e for e in node.inside[:i] if names[e] == "form")
+    total = sum(len(node.text) for node in texts if node.path in chosen)
+    size = sum(len(node.text) for node in texts)
+    for element, marks in marked.items():
+        if 2 * content[element] > total and (whole[element] >= 0.9 * size or not FOREIGN.search(marks)):
+            around.add(element)
+    return marked.keys() - around
 
 
 def main_text(html: str) -> str:
     """The article of one page: white space inside a block is one space, blocks are joined by one."""
-    nodes, names = text_nodes(html)
+    nodes, names, marked = text_nodes(html)
     texts = [node for node in nodes if node.path and not node.text.isspace()]
+    if marked and texts:
+        furniture = _furniture(texts, names, marked)
+        nodes = [node for node in nodes if furniture.isdisjoint(node.inside)]
+        texts = [node for node in texts if furniture.isdisjoint(node.inside)]
     if not texts:
         return ""
     chosen = content_paths(texts)

@@ -82,3 +82,20 @@ def test_article_without_page_furniture():
     assert main_text(page) == "Title Short. A long text, with bold words & more of it, line after line. End"
     assert main_text("") == main_text("<p> </p>") == ""
     assert main_text("plain <b") == "plain"
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    ["form id=aspnetForm", "div class=content-sidebar-wrap", "div class='page no-sidebar'", "div style='overflow: hidden'", "div data-x='class=menu'", "div class=no-comments"],
+)
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_around_the_article_are_no_furniture(wrapper, inner):
+    page = f"""<body><{wrapper}><{inner}><h1>Title</h1><p>A long text, with many words, and more of it, line after line.</p></{inner}>
+    <div class=sidebar><p>Other pages.</p></div><form>Mail</form></{wrapper.split()[0]}></body>"""
+    assert main_text(page) == "Title A long text, with many words, and more of it, line after line."
+
+
+def test_long_comments_and_hidden_parts_stay_out():
+    comments = "<p>What a long, long, long comment, written by a reader, it is.</p>" * 4
+    page = f"<body><div><p>A text, and more of it, line after line.</p></div><div id=comments>{comments}</div><div hidden>{comments}</div></body>"
+    assert main_text(page) == "A text, and more of it, line after line."
