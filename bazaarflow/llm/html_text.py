@@ -2,9 +2,9 @@
 
 Text nodes are grouped by their root-to-leaf tag path. A path whose nodes are long and punctuated
 on average is content; the averages are smoothed over the order of the page and compared with
-their spread. The element that holds most of the chosen text is the article; everything in it
-belongs to the article, short paragraphs and headings included, except for the parts that its
-tags, classes or roles mark as page furniture.
+their spread. The elements that hold the chosen text are the article; everything in them belongs
+to it, short paragraphs and headings included, except for the parts that their tags, classes or
+roles mark as page furniture, and for lists of links around the text.
 """
 
 from __future__ import annotations
@@ -57,6 +57,7 @@ CLOSED_BY = {
 NO_SCOPES: frozenset[str] = frozenset()
 SCOPES = frozenset("article section div main td th li table ul ol body aside nav footer header form blockquote".split())
 UNMARKED = frozenset("html body article main".split())
+HEADING = re.compile("/h[1-6]/")
 SPREAD = 0.5
 
 
@@ -172,26 +173,59 @@ def main_text(html: str) -> str:
         texts = [node for node in texts if furniture.isdisjoint(node.inside)]
     if not texts:
         return ""
-    chosen = content_paths(texts)
+    paths = content_paths(texts)
+    chosen = [node for node in texts if node.path in paths]
+    roots = _articles(chosen, names)
+    links: set[int] = set()
+    if not roots:
+        roots, links = _container(texts, chosen, names)
+    kept = [node.text for node in nodes if not node.path or (not roots or not roots.isdisjoint(node.inside)) and links.isdisjoint(node.inside)]
+    return " ".join("".join(kept).split())
+
+
+def _sizes(texts: list[_Text]) -> dict[int, int]:
+    """The length of text in each element."""
     sizes: dict[int, int] = defaultdict(int)
-    total = 0
     for node in texts:
-        if node.path in chosen:
-            total += len(node.text)
-            for element in node.inside:
-                sizes[element] += len(node.text)
-    article = _article(sizes, names, total)
-    return " ".join("".join([node.text for node in nodes if not node.path or article is None or article in node.inside]).split())
-
-
-def _article(sizes: dict[int, int], names: dict[int, str], total: int) -> int | None:
-    """The outermost article or main element with most of the chosen text, or else the innermost
-    container that holds nearly all of it; none: the page has no such element."""
-    for name in ("article", "main"):
-        named = [element for element, size in sizes.items() if names[element] == name and 2 * size > total]
-        if named:
-            return min(named)
-    return max((element for element, size in sizes.items() if names[element] in SCOPES and size >= 0.9 * total), default=None)
+        for element in node.inside:
+            sizes[element] += len(node.text)
+    return sizes
+
+
+def _articles(chosen: list[_Text], names: dict[int, str]) -> set[int]:
+    """If one article element has most of the chosen text, all articles with chosen text, and the main
+    element too if it has more of it; else likewise the main elements; else none."""
+    sizes, total = _sizes(chosen), sum(len(node.text) for node in chosen)
+    mains = {element for element in sizes if names[element] == "main"}
+    articles = {element for element in sizes if names[element] == "article"}
+    if any(2 * sizes[element] > total for element in articles):
+        more = [node.inside for node in chosen if articles.isdisjoint(node.inside)]
+        return articles | {element for inside in more for element in mains.intersection(inside)}
+    return mains if any(2 * sizes[element] > total for element in mains) else set()
+
+
+def _container(texts: list[_Text], chosen: list[_Text], names: dict[int, str]) -> tuple[set[int], set[int]]:
+    """The container of all chosen text, and lists of links in it to leave out; no container: the whole page.
+
+    Containers around it count too if a heading or sentence stands directly in them: a title, a lead
+    or a last paragraph can be too short to be chosen. Within the innermost container of nearly all
+    chosen text, links belong to the article.
+    """
+    sizes, total = _sizes(chosen), sum(len(node.text) for node in chosen)
+    core = max((element for element, size in sizes.items() if names[element] in SCOPES and size >= 0.9 * total), default=None)
+    if core is None:
+        return set(), set()
+    holders = {element for element, size in sizes.items() if names[element] in SCOPES and size == total}
+    linked = [node for node in texts if not HEADING.search(node.path) and any(names[element] == "a" for element in node.inside)]
+    found = {max(holders, default=-1)}
+    for node in texts:
+        if HEADING.search(node.path) or any(mark in node.text for mark in PUNCTUATION) and all(names[element] != "a" for element in node.inside):
+            found.add(next((element for element in reversed(node.inside) if names[element] in SCOPES), -1))
+    root = min(found & (holders | {-1}))
+    whole, in_links = _sizes(texts), _sizes(linked)
+    links = {e for e, size in in_links.items() if names[e] in SCOPES and e not in sizes and 2 * size >= whole[e]}
+    links -= {element for node in texts if core in node.inside for element in node.inside}
+    return set() if root < 0 else {root}, links
 
 
 def content_paths(texts: list[_Text]) -> set[str]:
