@@ -37,7 +37,7 @@ SKETCH = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bands array
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
     """A row of 16-bit registers for every sorted, non-empty set of 64-bit hashes."""
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
     rows = np.repeat(np.arange(len(sets)), sizes)
     bucket = ((values >> np.uint64(32)) * np.uint64(REGISTERS) >> np.uint64(32)).astype(np.int64)

@@ -140,3 +140,9 @@ def test_stages_keep_the_columns_and_empty_tables(spark, docs, empty, tmp_path):
             found.collect()
     for operator in (near_dedup.near_duplicates, fingerprints.edited_fingerprints):
         assert operator(empty).count() == 0
+
+
+def test_wordless_texts_are_linked_with_nothing(spark):
+    docs = spark.createDataFrame([(1, None, "en", "s", 0), (2, "", "en", "s", 0), (3, " \n", "en", "s", 2)], SCHEMA).coalesce(1)
+    assert {tuple(r) for r in near_dedup.near_duplicates(docs).collect()} == {(i, 0, i, True) for i in (1, 2, 3)}
+    assert near_dedup.without_near_duplicates(docs).count() == 3
