@@ -75,18 +75,25 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 def near_pairs(queries: DataFrame, docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(query_id, doc_id, similarity): each query document's near documents in ``docs``.
 
-    Bands of four places are joined; a pair that shares a band is confirmed by the exact Jaccard
-    similarity of both full shingle sets. A row never pairs with its own doc_id. Rows without
+    Bands of four places are joined, with one document for each fingerprint, so that copies don't
+    multiply in every band; a pair that shares a band is confirmed by the exact Jaccard similarity
+    of both full shingle sets. A row never pairs with its own doc_id. Rows without
     words or without doc_id are near nothing.
     """
     empty = b"\xff" * (2 * PLACES)
 
-    def bands(df: DataFrame, name: str) -> DataFrame:
+    keys = F.array(*[F.substring("fingerprint", 1 + i, 2 * BAND_PLACES) for i in range(0, 2 * PLACES, 2 * BAND_PLACES)])
+
+    def bands(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The bands of one document for each fingerprint, and which documents it stands for."""
         found = fingerprint(df).filter((F.col("fingerprint") != F.lit(empty)) & F.col("doc_id").isNotNull())
-        keys = F.array(*[F.substring("fingerprint", 1 + i, 2 * BAND_PLACES) for i in range(0, 2 * PLACES, 2 * BAND_PLACES)])
-        return found.select(F.col("doc_id").alias(name), F.posexplode(keys).alias("band", "value"))
+        first = found.groupBy("fingerprint").agg(F.min("doc_id").alias(f"first_{name}"))
+        members = found.join(first, "fingerprint").select(F.col("doc_id").alias(name), f"first_{name}").distinct()
+        return first.select(f"first_{name}", F.posexplode(keys).alias("band", "value")), members
 
-    pairs = bands(queries, "query_id").join(bands(docs, "doc_id"), ["band", "value"])
+    (query_bands, query_members), (doc_bands, doc_members) = bands(queries, "query_id"), bands(docs, "doc_id")
+    met = query_bands.join(doc_bands, ["band", "value"]).select("first_query_id", "first_doc_id").distinct()
+    pairs = met.join(query_members, "first_query_id").join(doc_members, "first_doc_id")
     pairs = pairs.filter("query_id != doc_id").select("query_id", "doc_id").distinct()
     left = queries.select(F.col("doc_id").alias("query_id"), F.col("text").alias("query_text"))
     both = pairs.join(left, "query_id").join(docs.select("doc_id", "text"), "doc_id")

@@ -70,6 +70,22 @@ def test_near_pairs_are_confirmed(docs):
     assert found and all(r.similarity >= 0.75 and r.query_id != r.doc_id for r in found)
 
 
+def test_near_pairs_are_those_of_all_pairs(docs, rows):
+    sets = [(i, plain_set(text or "")) for i, text, *_ in rows if i is not None]
+    near = {(i, j) for i, a in sets if i < 20 for j, b in sets if i != j and a and b and len(a & b) >= 0.75 * len(a | b)}
+    found = fingerprints.near_pairs(docs.filter("doc_id < 20"), docs)
+    assert {(r.query_id, r.doc_id) for r in found.collect()} == near
+
+
+def test_copies_meet_once_in_near_pairs(spark, capsys):
+    copies = spark.createDataFrame([(i, "one text of a few words for all", "en", "s", 0) for i in range(30)], SCHEMA)
+    found = fingerprints.near_pairs(copies, copies)
+    assert found.count() == 30 * 29
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "min(doc_id" in plan and plan.index("Generate posexplode") < plan.index("min(doc_id")
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(docs, rows):
     found = sharding.shard_rows(docs, shards=6, apart=("text",)).withColumn("grown", sharding.jump_shard(docs.doc_id, 7)).collect()
     assert len(found) == len(rows) and all(r.grown in (r.shard, 6) for r in found)
