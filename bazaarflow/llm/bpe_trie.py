@@ -14,7 +14,7 @@ import hashlib
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -23,7 +23,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from bazaarflow.llm.tokens import text_runs
 
@@ -34,7 +33,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 UNSETTLED = regex.compile(r"[^\u0000-\u0557\u2000-\u206f\u20a0-\u2bff\u3000-\u9fef\uac00-\ud7a3\ufe00-\ufe0f\U0001f000-\U0001faff]")
 #: Characters of words, and pairs of tokens, that a worker remembers; beyond that it starts anew.
 REMEMBERED_CHARACTERS = 1 << 22
-REMEMBERED_PAIRS = 1 << 20
+REMEMBERED_PAIRS = 1 << 19
 _NEVER = 1 << 40
 
 
@@ -64,82 +63,88 @@ class TrieEncoder:
         self.added = {token: array("I", [i]).tobytes() for token, i in added.items()}
         self.cut_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.cutter = Tokenizer.from_str(vocabulary).pre_tokenizer
-        #: (left, right) -> when they merge; token -> when it is made, and of which two.
-        self.merge_at: dict[tuple[int, int], int] = {}
+        #: left -> right -> when they merge; token -> when it is made, and of which two.
+        self.merge_at: dict[int, dict[int, int]] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             left, right = model["vocab"][left], model["vocab"][right]
-            self.merge_at[left, right] = rank
+            self.merge_at.setdefault(left, {})[right] = rank
             self.made.setdefault(self.token_of[self.bytes_of[left] + self.bytes_of[right]], (rank, left, right))
+        self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.starts = {token[:n] for token in self.token_of for n in range(1, len(token) + 1)}
-        self.endings: dict[bytes, tuple[bytes, list[tuple[int, int]]]] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        #: By token, for the tokens before it that were met so far, whether the two stay apart.
+        self.apart: dict[int, dict[int, bool]] = {i: {} for i in self.token_of.values()}
+        self.pairs = self.characters = 0
+        #: A state is the longest end of a prefix that begins some token (under None), with the step
+        #: that each next byte takes: to a state, and to all tokens that end there, the longest first.
+        self.states: dict[bytes, dict] = {b"": {None: b""}}
         self.known: dict[str, bytes] = {}
-        self.characters = 0
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """(token, until when) of all tokens that lie at one edge of ``token`` while it is built."""
-        found, until = [(token, _NEVER)], _NEVER
-        while token in self.made:
-            until, token = self.made[token][0], self.made[token][side]
-            found.append((token, until))
+        found = self.edges.get((token, side))
+        if found is None:
+            inner, until = token, _NEVER
+            found = self.edges[token, side] = [(inner, until)]
+            while inner in self.made:
+                until, inner = self.made[inner][0], self.made[inner][side]
+                found.append((inner, until))
         return found
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border of two tokens; of equal merges the leftmost is first."""
         right_side = self._edge(right, 1)
         for a, until_a in self._edge(left, 2):
-            for b, until_b in right_side:
-                at = self.merge_at.get((a, b), _NEVER)
-                if at < until_a and at <= until_b:
-                    return False
+            merges = self.merge_at.get(a)
+            if merges:
+                for b, until_b in right_side:
+                    if b in merges and merges[b] < until_a and merges[b] <= until_b:
+                        return False
         return True
 
-    def _ending(self, key: bytes) -> tuple[bytes, list[tuple[int, int]]]:
-        """The longest end of ``key`` that begins some token, and (id, length) of all tokens that
-        are ends of ``key``, the longest first."""
-        longest = next(key[i:] for i in range(len(key)) if key[i:] in self.starts)
-        ends = [longest[i:] for i in range(len(longest))]
-        self.endings[key] = found = longest, [(self.token_of[end], len(end)) for end in ends if end in self.token_of]
-        return found
+    def _step(self, state: dict, byte: int) -> tuple[dict, list[tuple[int, int, dict[int, bool]]]]:
+        """Where ``byte`` leads from ``state``: the next state, and (length, id, pairs) of tokens."""
+        end = state[None] + bytes([byte])
+        end = next(end[i:] for i in range(len(end)) if end[i:] in self.starts)
+        found = [(len(end) - i, self.token_of[end[i:]]) for i in range(len(end)) if end[i:] in self.token_of]
+        state[byte] = step = self.states.setdefault(end, {None: end}), [(size, token, self.apart[token]) for size, token in found]
+        return step
 
     def encode_words(self, words: list[str]) -> None:
         """Walk the trie of ``words`` depth first and remember the ids of each."""
-        endings, apart = self.endings, self.apart
-        last = [-1]  # by prefix length: its last token
-        sizes = [0]  # and the length of that
-        reach = [b""]  # and the longest end that begins some token
+        last, states = [-1], [self.states[b""]]  # by prefix length: its last token and its state
         before = b""
         for raw, word in sorted((word.encode(), word) for word in words):
             depth, top = 0, min(len(before), len(raw))
             while depth < top and before[depth] == raw[depth]:
                 depth += 1
-            del last[depth + 1 :], sizes[depth + 1 :], reach[depth + 1 :]
-            for end in range(depth + 1, len(raw) + 1):
-                key = reach[-1] + raw[end - 1 : end]
-                longest, tokens = endings.get(key) or self._ending(key)
-                for token, size in tokens:
+            del last[depth + 1 :], states[depth + 1 :]
+            state, end = states[depth], depth
+            for byte in raw[depth:]:
+                end += 1
+                state, tokens = state.get(byte) or self._step(state, byte)
+                for size, token, apart in tokens:
                     if size == end:
                         break
-                    pair = last[end - size], token
-                    fits = apart.get(pair)
-                    if fits is None:
-                        fits = apart[pair] = self._stay_apart(*pair)
-                    if fits:
+                    left = last[end - size]
+                    if left not in apart:
+                        apart[left] = self._stay_apart(left, token)
+                        self.pairs += 1
+                    if apart[left]:
                         break
                 last.append(token)
-                sizes.append(size)
-                reach.append(longest)
-            ids, end = array("I"), len(raw)
+                states.append(state)
+            ids = []
             while end:
                 ids.append(last[end])
-                end -= sizes[end]
-            ids.reverse()
-            self.known[word] = ids.tobytes()
+                end -= len(self.bytes_of[last[end]])
+            self.known[word] = array("I", reversed(ids)).tobytes()
             before = raw
-        if len(apart) > REMEMBERED_PAIRS:
-            apart.clear()
+        if self.pairs > REMEMBERED_PAIRS:
+            self.pairs = 0
+            for apart in self.apart.values():
+                apart.clear()
 
     def _words(self, text: str) -> list[str]:
         if UNSETTLED.search(text):
@@ -176,27 +181,35 @@ def _shared_vocabulary(df: DataFrame, tokenizer_file: str):
     return df.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
 
-def with_token_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """(doc_id, token_ids) of every row of ``docs`` (doc_id, text; other columns are left out).
-
-    Ids are those of the tokenizers library without special tokens around the text; an added token
-    that a text spells out is one id. A null or empty text gives an empty list.
-    """
+def _encoded(docs: DataFrame, tokenizer_file: str, make: Callable[[TrieEncoder, list[bytes]], dict[str, pa.Array]], schema: str) -> DataFrame:
+    """doc_id and the columns that ``make`` gives for the ids of a run of texts."""
     shared = _shared_vocabulary(docs, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = trie_encoder(shared.value)
         for batch in batches:
-            doc_ids, texts, row = batch.column("doc_id"), batch.column("text").to_pylist(), 0
-            for run in text_runs(texts):
-                found = encoder.encode(run)
-                ends = np.cumsum([0] + [len(ids) // 4 for ids in found])
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.record_batch([doc_ids.slice(row, len(run)), ids], ["doc_id", "token_ids"])
+            row = 0
+            for run in text_runs(batch.column("text").to_pylist()):
+                doc_ids = batch.column("doc_id").slice(row, len(run))
+                yield pa.record_batch({"doc_id": doc_ids} | make(encoder, encoder.encode(run)))
                 row += len(run)
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return rows.mapInArrow(encode, "doc_id bigint, token_ids array<int>")
+    return rows.mapInArrow(encode, "doc_id bigint, " + schema)
+
+
+def with_token_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(doc_id, token_ids) of every row of ``docs`` (doc_id, text; other columns are left out).
+
+    Ids are those of the tokenizers library without special tokens around the text; an added token
+    that a text spells out is one id. A null or empty text gives an empty list.
+    """
+
+    def lists(_: TrieEncoder, found: list[bytes]) -> dict[str, pa.Array]:
+        ends = np.cumsum([0] + [len(ids) // 4 for ids in found])
+        return {"token_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))}
+
+    return _encoded(docs, tokenizer_file, lists, "token_ids array<int>")
 
 
 def with_decoded_text(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -215,12 +228,18 @@ def with_decoded_text(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.select("doc_id", "token_ids").mapInArrow(decode, "doc_id bigint, token_ids array<int>, text string")
 
 
-@F.arrow_udf(StringType())
-def ids_sha256(token_ids: pa.Array) -> pa.Array:
-    """The lowercase hex digest of ids as little-endian unsigned 32-bit integers."""
-    values = token_ids.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)
-    ends = token_ids.offsets.to_numpy()
-    return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])], pa.string())
+def token_roundtrip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, text) of every row of ``docs``: its token ids in short, and what
+    they decode to. The digest is of the ids as little-endian unsigned 32-bit integers."""
+
+    def back(encoder: TrieEncoder, found: list[bytes]) -> dict[str, pa.Array]:
+        return {
+            "n_tokens": pa.array([len(ids) // 4 for ids in found], pa.int64()),
+            "ids_sha256": pa.array([hashlib.sha256(ids).hexdigest() for ids in found], pa.string()),
+            "text": pa.array([encoder.decode(np.frombuffer(ids, "<u4").tolist()) for ids in found], pa.string()),
+        }
+
+    return _encoded(docs, tokenizer_file, back, "n_tokens bigint, ids_sha256 string, text string")
 
 
 def document_token_roundtrip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -228,10 +247,5 @@ def document_token_roundtrip(spark: SparkSession, data_dir: str, tokenizer_dir:
     in TOKENIZER_DIR by default."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
-    decoded = with_decoded_text(with_token_ids(docs, tokenizer_file), tokenizer_file)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    found = token_roundtrip(docs, tokenizer_file)
+    return found.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
