@@ -191,8 +191,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         leader = F.max(F.struct(*[c for c in ("share", "node", "n", "may_share", "group") if c in rows.columns])).alias("leader")
         return rows.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"), leader).filter("g < h").select("key", "leader")
 
+    def result() -> DataFrame:
+        of_set = sets.withColumnRenamed("first_id", "node").join(known, "node", "left")
+        of_set = of_set.select("low", "high", F.coalesce("component", "node").alias("component_id"))
+        joined = sketched.select("doc_id", "n_shingles", "low", "high").join(of_set, ["low", "high"], "left")
+        alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
+        component = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
+        return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+
     rows = grouped(known, crowded.select("key", "node"))
-    left = rows.join(parted(rows).select("key"), "key", "left_semi").select("node").distinct()
+    left = rows.join(parted(rows).select("key"), "key", "left_semi").select("node").distinct().checkpoint()
+    if left.isEmpty():
+        texts.unpersist()
+        return result()
     words = texts.join(left, "node", "left_semi").mapInArrow(_exploded, "node bigint, shingle int")
     shared = words.groupBy("shingle").agg(F.count("*").alias("rows")).filter("rows > 1").select("shingle")
     reach = words.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("may_share"))
@@ -213,31 +224,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     rows = grouped(known, crowded)
     left = rows.join(parted(rows).select("key"), "key", "left_semi").select("node", "n", "group").distinct().checkpoint()
+    if left.isEmpty():
+        texts.unpersist()
+        return result()
     words = texts.join(left, "node", "left_semi").mapInArrow(_exploded, "node bigint, shingle int")
     found = links(_rare_in_common(words, left)).checkpoint()
     if not found.isEmpty():
         known = components(known.toDF("a", "b").union(found))
     texts.unpersist()
-
-    of_set = sets.withColumnRenamed("first_id", "node").join(known, "node", "left")
-    of_set = of_set.select("low", "high", F.coalesce("component", "node").alias("component_id"))
-    joined = sketched.select("doc_id", "n_shingles", "low", "high").join(of_set, ["low", "high"], "left")
-    alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
-    component = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return result()
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns as they are.
 
-    Of rows that share a doc_id, or that have none and equal texts, one stays.
+    Which one stays is chosen by a hash of doc_id and text, so rows that share a doc_id, or have none,
+    are judged by their texts alone. Of rows with equal doc_id and text one stays.
     """
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct().checkpoint()
-    left = docs.join(dropped, F.col("doc_id").cast("bigint") == F.col("_dropped"), "left_anti")
-    code = F.xxhash64("text")
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), code)).orderBy(code, "text")
-    name = "_place_" + "_".join(docs.columns)  # longer than any column's name
-    return left.withColumn(name, F.row_number().over(same)).filter(F.col(name) == 1).drop(name)
+    code = F.xxhash64("doc_id", F.col("text").cast("string"))
+    name = "_code_" + "_".join(docs.columns)  # longer than any column's name
+    found = near_duplicates(docs.select(code.alias("doc_id"), "text"))
+    counts = found.groupBy(F.col("doc_id").alias(name)).agg(F.count("*").alias("rows"), F.first("kept").alias("kept")).filter("rows > 1 or not kept")
+    counts = counts.checkpoint()
+    coded = docs.withColumn(name, code)
+    left = coded.join(counts.select(name), name, "left_anti")
+    repeated = counts.filter("kept").select(name)
+    if not repeated.isEmpty():
+        left = left.unionByName(coded.join(repeated, name, "left_semi").dropDuplicates([name]))
+    return left.select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

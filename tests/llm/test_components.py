@@ -24,12 +24,11 @@ def smallest_reachable(links):
 
 
 @pytest.mark.parametrize("links_per_task", [40, 1 << 20])
-def test_components_hold_the_smallest_reachable_node(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(module, "LINKS_PER_TASK", links_per_task)
+def test_components_hold_the_smallest_reachable_node(spark, links_per_task):
     draw = random.Random(5)
     chain = [(i, i + 1) for i in range(1000, 1030)]
     star = [(2000, i) for i in range(1950, 2050)]
     links = chain + star + [(draw.randrange(90), draw.randrange(90)) for _ in range(40)] + [(7, 7), chain[3]]
-    got = module.components(spark.createDataFrame(links, "a long, b long")).collect()
+    got = module.components(spark.createDataFrame(links, "a long, b long"), links_per_task).collect()
     assert len(got) == len({r["node"] for r in got})
     assert {r["node"]: r["component"] for r in got} == smallest_reachable(links)
