@@ -46,7 +46,8 @@ def signatures(column: pa.Array) -> np.ndarray:
             for k in range(PLACES):
                 found = np.minimum.reduceat(part * _A[k] + _B[k], cuts)
                 least[rows, k] = np.minimum(least[rows, k], found)
-        out[row : row + len(least)] = (least >> np.uint64(48)).astype(np.uint16)
+        # the more shingles, the smaller their least values: only mixed bits tell long texts apart
+        out[row : row + len(least)] = np.where(least == _NOTHING, _NOTHING, mix(least)) >> np.uint64(48)
     return out
 
 

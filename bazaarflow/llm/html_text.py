@@ -30,20 +30,24 @@ FURNITURE = frozenset("nav footer aside form button select textarea menu dialog
 #: Words in class, id or role that mark furniture.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|side-?bar|complementary|nav\w*|menu\w*|"
-    r"breadcrumbs?|footer|contentinfo|site-?header|page-?header|masthead|comments?|respond|replies|disqus\w*|share|sharing|social|related|"
-    r"newsletter|subscribe|signup|login|popup|modal|overlay|search|pagination|pager|toolbar|skip-?link)(?:$|[\s_-])",
+    r"breadcrumbs?|footer|contentinfo|site-?header|page-?header|masthead|comments?|respond|replies|disqus\w*|"
+    r"newsletter|subscribe|signup|login|popup|modal|overlay|pagination|pager|toolbar|skip-?link)(?:$|[\s_-])"
+    # words that also name topics count alone or with what such furniture is made of
+    r"|(?:^|\s)(?:share|sharing|social|related|search)(?:[_-](?:links?|posts?|articles?|stories|items?|news|content|topics|reading|pages|"
+    r"box|bar|block|form|field|buttons?|icons?|list|widget|media|share|sharing|this))*(?:$|\s)",
     re.IGNORECASE,
 )
 #: Of these, the words for text that isn't the page's own; such text can be longer than the article.
 FOREIGN = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notices?|comments?|respond|replies|disqus\w*|related|newsletter)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notices?|comments?|respond|replies|disqus\w*|newsletter)(?:$|[\s_-])"
+    r"|(?:^|\s)related(?:$|[\s_-])",
     re.IGNORECASE,
 )
 PUNCTUATION = ".,;:!?。，；：！？、"
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>
     |<[a-z/!?][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -57,6 +61,8 @@ CLOSED_BY = {
 NO_SCOPES: frozenset[str] = frozenset()
 SCOPES = frozenset("article section div main td th li table ul ol body aside nav footer header form blockquote".split())
 UNMARKED = frozenset("html body article main".split())
+#: Elements nested deeper than this become siblings, as in browsers.
+DEEPEST = 512
 HEADING = re.compile("/h[1-6]/")
 SPREAD = 0.5
 
@@ -133,8 +139,11 @@ def text_nodes(html: str) -> tuple[list[_Text], dict[int, str], dict[int, str]]:
             hidden = parent.hidden or _hidden(tag, attributes, open_tags)
             if not hidden and (marks := _marks(tag, attributes)):
                 marked[number] = marks
-            path = parent.path if inline else f"{parent.path}{tag}/"
-            open_tags.append(_Element(tag, hidden, path, (*parent.inside, number)))
+            deep = len(open_tags) > DEEPEST
+            path = parent.path if inline or deep else f"{parent.path}{tag}/"
+            if deep:
+                open_tags.pop()
+            open_tags.append(_Element(tag, hidden, path, (*parent.inside[: DEEPEST - 1], number)))
     if at < len(html) and not open_tags[-1].hidden:
         nodes.append(_Text(unescape(html[at:]), open_tags[-1].path, open_tags[-1].inside))
     return nodes, names, marked

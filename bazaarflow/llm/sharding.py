@@ -48,14 +48,15 @@ def shard_rows(rows: DataFrame, key: str = "doc_id", shards: int = SHARDS, apart
     """
     order = [key, *apart]
     kept = rows.drop("shard", "slot")
+    run, count, first = (f"_{part}_" + "_".join(kept.columns) for part in ("run", "rows", "first"))  # longer than any column's name
     dealt = kept.withColumn("shard", jump_shard(F.col(key), shards)).withColumn(
-        "_run", F.pmod(F.xxhash64(*order, F.lit("run")), F.lit(RUNS)).cast("int")
+        run, F.pmod(F.xxhash64(*order, F.lit("run")), F.lit(RUNS)).cast("int")
     )
-    before = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = dealt.groupBy("shard", "_run").agg(F.count("*").alias("_rows"))
-    runs = runs.select("shard", "_run", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"))
-    inside = Window.partitionBy("shard", "_run").orderBy(*order)
-    numbered = dealt.join(runs, ["shard", "_run"]).withColumn("slot", F.col("_first") + F.row_number().over(inside) - 1)
+    before = Window.partitionBy("shard").orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    runs = dealt.groupBy("shard", run).agg(F.count("*").alias(count))
+    runs = runs.select("shard", run, F.coalesce(F.sum(count).over(before), F.lit(0)).alias(first))
+    inside = Window.partitionBy("shard", run).orderBy(*order)
+    numbered = dealt.join(runs, ["shard", run]).withColumn("slot", F.col(first) + F.row_number().over(inside) - 1)
     return numbered.select(*kept.columns, "shard", "slot")
 
 

@@ -115,20 +115,20 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return train(*training_sample(docs, labels, "toxic"))
 
 
-def with_toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``docs`` with ``toxicity``, the score of the whole text; a null text counts as empty.
+def with_toxicity(docs: DataFrame, model: np.ndarray, name: str = "toxicity") -> DataFrame:
+    """``docs`` with the score of the whole text as column ``name``; a null text counts as empty.
 
     A column of that name is replaced; all others pass through, whatever their names and values.
     """
-    docs = docs.drop("toxicity")
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array(scores(shared.value, batch.column("text")), pa.float64())
-            yield pa.record_batch([*batch.columns, found], [*batch.schema.names, "toxicity"])
+            yield pa.record_batch([*batch.columns, found], [*batch.schema.names, name])
 
-    schema = docs.withColumn("toxicity", F.lit(0.0)).schema
+    schema = docs.withColumn(name, F.lit(0.0)).schema
     return docs.mapInArrow(score, schema)
 
 

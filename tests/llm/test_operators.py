@@ -46,10 +46,32 @@ def test_groups_are_those_of_all_pairs(docs, rows):
     found = near_dedup.near_duplicates(docs).collect()
     assert len(found) == len(rows)
     assert all(r.component_id == (None if r.doc_id is None else group[r.doc_id]) for r in found if r.n_shingles)
-    kept = near_dedup.without_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    ids = [r.doc_id for r in kept.collect() if r.doc_id is not None]
-    assert len(ids) == len(set(ids)) and {group[i] for i in ids} == set(group.values())
+
+
+def test_one_document_of_each_group_stays(docs, rows):
+    """Rows are judged by their texts: a shared doc_id links nothing, and equal rows are one."""
+    texts = sorted({(i, text) for i, text, *_ in rows}, key=str)
+    sets = [plain_set(text or "") for _, text in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    clashing = docs.withColumn("_dropped", docs.n_chars).withColumn("rows", docs.lang)
+    kept = near_dedup.without_near_duplicates(clashing)
+    assert kept.columns == clashing.columns
+    found = [group[texts.index((r.doc_id, r.text))] for r in kept.collect()]
+    assert sorted(found) == sorted(set(group))
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", i, i, i, 2.0 * i) for i in range(50)], "doc_id long, text string, _first long, _run long, _rows long, toxicity double")
+    sharded = sharding.shard_rows(docs)
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    assert all(r["_first"] == r["_run"] == r["_rows"] == r.doc_id for r in sharded.collect())
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, toxic int")
+    scored = toxicity.with_toxicity(docs, toxicity.toxicity_model(docs, labels), "score")
+    assert all(r.toxicity == 2.0 * r.doc_id and 0 <= r.score <= 1 for r in scored.collect())
 
 
 def test_each_document_meets_its_successor(docs, rows):

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from bazaarflow.llm import contamination, near_dedup, texts, tokens
+from bazaarflow.llm.fingerprints import signatures
 from bazaarflow.llm.html_text import main_text
 from bazaarflow.llm.token_files import pack, unpack
 
@@ -110,3 +111,22 @@ def test_articles_are_whole_over_several_elements():
     assert main_text(f"<h1>Title</h1><div>{long}</div>{links}") == f"Title {text}"
     assert main_text(f"<body><article>{long}</article><div>{links}</div><article>{long[: len(long) // 2]}</article></body>") == f"{text} {text[: len(text) // 2]}"
     assert main_text(f"<body><div><div>{long}</div><section><blockquote>{long[: len(long) // 6]}</blockquote></section></div></body>").count("A long") == 7
+
+
+def test_stray_quotes_and_topic_words_keep_the_article():
+    long = "<p>A text, with many words, and more of it, line after line.</p>" * 3
+    page = f"<article><h1>Title</h1><p data-x=don't>One, two.</p>{long}<p>It isn't over.</p></article>"
+    assert main_text(page).startswith("Title One, two. A text") and main_text(page).endswith("It isn't over.")
+    kept, dropped = '<div class="social-science"><p>People.</p></div>', '<div class="social-share"><a>Send</a></div>'
+    assert main_text(f"<article>{long}{kept}{dropped}</article>").endswith("line. People.")
+
+
+def test_thousands_of_unclosed_tags_lose_nothing():
+    page = "".join(f"<div>Word {i}, and more. " for i in range(10000))
+    assert main_text(page).split() == " ".join(f"Word {i}, and more." for i in range(10000)).split()
+
+
+def test_unrelated_long_texts_have_unlike_fingerprints():
+    first, second = (" ".join(f"{word}{i}" for i in range(200_000)) for word in "ab")
+    a, b, empty = signatures(pa.array([first, second, None]))
+    assert (a == b).mean() < 0.05 and (empty == 0xFFFF).all()
