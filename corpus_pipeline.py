@@ -22,7 +22,8 @@ from bazaarflow.session import scratch_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents scored below the toxicity threshold; the model learns from ``labels``."""
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
-    return with_toxicity(docs, toxicity_model(docs, labels)).filter(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    name = "_toxicity_" + "_".join(docs.columns)  # longer than any column's name
+    return with_toxicity(docs, toxicity_model(docs, labels), name).filter(F.col(name) < THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
