@@ -26,13 +26,15 @@ def repaired_text(value: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the text is one syntactically valid JSON object (false for null).
 
-    ``try_parse_json`` is a strict parser (no single quotes, unquoted names or trailing
-    commas) but stops after the first value; the brace anchors reject text around the object.
+    ``try_parse_json`` is a strict parser (no single quotes, unquoted names or trailing commas) but
+    stops after the first value. Text behind that would break the array, or add items to it, that the
+    text is put into; a text that closes this array itself breaks an object around it.
     """
-    parsed = F.try_parse_json(text)
     core = F.btrim(text, F.lit(_JSON_SPACE))
+    alone = F.json_array_length(F.concat(F.lit("["), core, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"v":'), core, F.lit("}"))).isNotNull()
     return F.coalesce(
-        core.startswith("{") & core.endswith("}") & parsed.isNotNull(),
+        core.startswith("{") & core.endswith("}") & alone & (~core.contains("]") | closed) & F.try_parse_json(core).isNotNull(),
         F.lit(False),
     )
 
@@ -52,8 +54,22 @@ def int32(value: Column) -> Column:
     return F.when(value.between(-(2**31), 2**31 - 1), value.cast("int"))
 
 
-def event_columns(struct_col: str = "_event") -> list[Column]:
-    """The twelve typed event columns from a decoded struct column."""
+def _typed_value(text: Column, name: str) -> Column:
+    """A key's value in the JSON object, with its type."""
+    return F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+
+
+def _text_field(value: Column, text: Column, name: str) -> Column:
+    """``value``, read as text, if the key holds a string; numbers, objects and the like give null.
+
+    Only values that could also be something else are looked up again.
+    """
+    unclear = value.rlike(r"^(-?[0-9]|[\[{]|true$|false$)")
+    return F.when(unclear, F.when(F.schema_of_variant(_typed_value(text, name)) == "STRING", value)).otherwise(value)
+
+
+def event_columns(struct_col: str = "_event", text_col: str = "_text") -> list[Column]:
+    """The twelve typed event columns from a decoded struct column and the text it was read from."""
     cols = []
     for name in EVENT_FIELDS:
         c = F.col(f"{struct_col}.{name}")
@@ -61,17 +77,34 @@ def event_columns(struct_col: str = "_event") -> list[Column]:
             c = parse_iso_local(c)
         elif name in ("price_rub", "stock"):
             c = int32(c)
+        elif name == "seller_rating":
+            c = F.when(F.abs(c) < float("inf"), c)  # texts such as "NaN" are read as numbers
+        else:
+            c = _text_field(c, F.col(text_col), name)
         cols.append(c.alias(name))
     return cols
 
 
-# Extra decoded columns a caller may ask for: the raw 64-bit price and stock and the raw
+# Extra decoded columns a caller may ask for: price and stock as any JSON number, and the raw
 # event-time text, before narrowing and parsing.
 RAW_EXTRAS = {"price_raw": "price_rub", "stock_raw": "stock", "timestamp_text": "timestamp"}
 
 
-def raw_extra_columns(names, struct_col: str = "_event") -> list[Column]:
-    return [F.col(f"{struct_col}.{RAW_EXTRAS[n]}").alias(n) for n in names]
+def _raw_number(value: Column, text: Column, name: str) -> Column:
+    """The JSON number under a key as a double, also when fractional or beyond 64 bits."""
+    found = _typed_value(text, name)
+    numeric = F.schema_of_variant(found).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    other = F.when(text.contains(name), F.when(numeric, F.try_variant_get(found, "$", "double")))
+    return F.when(value.isNotNull(), value.cast("double")).otherwise(other)
+
+
+def raw_extra_columns(names, struct_col: str = "_event", text_col: str = "_text") -> list[Column]:
+    text, cols = F.col(text_col), []
+    for n in names:
+        value = F.col(f"{struct_col}.{RAW_EXTRAS[n]}")
+        c = _text_field(value, text, RAW_EXTRAS[n]) if n == "timestamp_text" else _raw_number(value, text, RAW_EXTRAS[n])
+        cols.append(c.alias(n))
+    return cols
 
 
 def encode_record_json(record: Column) -> Column:

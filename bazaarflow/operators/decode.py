@@ -26,19 +26,18 @@ def decode_values(topic: DataFrame, passthrough: Sequence[str] = (), extras: Seq
     keep = [c for c in dict.fromkeys([*MESSAGE_KEY, "broker_time", *passthrough]) if c in topic.columns]
     repaired = topic.select(*keep, scrub_invalid_utf8(F.col("msg_value")).cast("string").alias("_text"))
     checked = repaired.select(*keep, "_text", is_json_object(F.col("_text")).alias("well_formed"))
-    keep_text = ["_text"] if "repaired_text" in extras else []
     # The partition-id test is always true. Being non-deterministic, it stops the optimizer from
     # inlining the parse into filters pushed below this projection, which would decode every
     # message twice (once to filter, once to project).
     barrier = F.spark_partition_id() >= 0
     parsed = checked.select(
         *keep,
-        *keep_text,
+        "_text",
         "well_formed",
         decoded_struct(F.col("_text"), F.col("well_formed") & barrier).alias("_event"),
     )
     raw = [e for e in extras if e in RAW_EXTRAS]
-    text_out = [F.col("_text").alias("repaired_text")] if keep_text else []
+    text_out = [F.col("_text").alias("repaired_text")] if "repaired_text" in extras else []
     return parsed.select(
         *keep, *event_columns("_event"), *raw_extra_columns(raw), *text_out, "well_formed"
     )

@@ -136,7 +136,7 @@ UNLABELLED_KINDS = ["malformed_json", "binary_garbage", "empty_record"]
 
 # Default channel value lists used when generating events.
 DEFAULT_MARKETPLACES = ["Harbour Market", "Kiosk24", "Лавка", "Базар Плюс"]
-DEFAULT_REGIONS = ["Казань", "Томск", "Самара", "Пермь"]
+DEFAULT_REGIONS = ["Казань", "Томск", "Самара"]
 
 # Broken JSON texts of the malformed_json anomaly: trailing comma, unquoted keys, missing comma,
 # no closing brace.

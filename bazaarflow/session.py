@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All event times, windows, dates and hours are UTC."""
+    """All event times, windows, dates and hours are UTC; of a JSON object's repeated keys the last counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

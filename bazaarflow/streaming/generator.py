@@ -60,7 +60,7 @@ def run_batches(stream: DataFrame, path: str, checkpoint: str, batches: int, pol
 
 
 def read_batches(spark: SparkSession, path: str, batches: int) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("batch_id") < batches).drop("batch_id")
+    return spark.read.parquet(path).filter(F.col("batch_id") < batches).drop("writer", "batch_id")
 
 
 def default_paths(root: str) -> tuple[str, str]:

@@ -77,7 +77,7 @@ def decode_full(value):
         obj = parse_object(scrub(bytes(value)).decode("utf-8"))
         out["keys"] = set(obj)
         p = obj.get("price_rub")
-        out["price_raw"] = p if isinstance(p, int) and not isinstance(p, bool) else None
+        out["price_raw"] = float(p) if isinstance(p, (int, float)) and not isinstance(p, bool) else None
         t = obj.get("timestamp")
         out["timestamp_text"] = t if isinstance(t, str) else None
     return out

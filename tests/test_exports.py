@@ -107,15 +107,28 @@ def test_csv_files_start_with_header(spark, case, tmp_dir):
     from bazaarflow.sources import files
     recs = exports.event_records(spark, data_dir)
     files.write_csv(records.csv_values(recs), tmp_dir + "/csv")
-    parts = sorted(glob.glob(tmp_dir + "/csv/part-*.csv"))
+    parts = sorted(glob.glob(tmp_dir + "/csv/part-*"))
     assert parts
-    n = 0
+    found = []
     for p in parts:
-        with open(p, encoding="utf-8") as fh:
-            lines = fh.read().split("\n")
-        assert lines[0] == ",".join(FIELDS)
-        n += len([x for x in lines[1:] if x != ""])
-    assert n <= recs.count()
+        with open(p, encoding="utf-8", newline="") as fh:
+            header, *lines, end = fh.read().split("\n")
+        assert (header, end) == (",".join(FIELDS), "")
+        found += lines
+    assert sorted(found) == sorted(r["line"] for r in exports.csv_export(spark, data_dir).collect())
+
+
+def test_each_csv_folder_starts_with_a_header(spark, tmp_dir):
+    from bazaarflow.sources import files
+    rows = [(i % 3, f"a{i}", None if i % 5 else "x\ry") for i in range(40)]  # made-up values
+    files.write_csv(spark.createDataFrame(rows, "part int, a string, b string").repartition(4), tmp_dir + "/csv", ["part"])
+    found = []
+    for p in glob.glob(tmp_dir + "/csv/part=*/part-*"):
+        with open(p, encoding="utf-8", newline="") as fh:
+            header, *lines, end = fh.read().split("\n")
+        assert (header, end) == ("a,b", "")
+        found += [(int(p.split("part=")[1][0]), *line.split(",")) for line in lines]
+    assert sorted(found) == sorted((part, a, b or "") for part, a, b in rows)
 
 
 def test_parquet_export_round_trip(spark, case):

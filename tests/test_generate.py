@@ -155,3 +155,7 @@ def test_roundtrip_accounting_keeps_every_label(spark, data_root):
             assert r["unlabelled"] == r["emitted"] and r["label_kept"] == 0
         else:
             assert r["label_kept"] == r["emitted"] and r["unlabelled"] == 0
+
+
+def test_default_lists_have_four_marketplaces_and_three_regions():
+    assert (len(set(DEFAULT_MARKETPLACES)), len(set(DEFAULT_REGIONS))) == (4, 3)
