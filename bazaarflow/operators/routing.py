@@ -35,19 +35,6 @@ def anomaly_branch(decoded: DataFrame, label: str = "data_quality") -> DataFrame
     return decoded.filter(is_anomaly(F.col(label)))
 
 
-def unlabelled_branch(decoded: DataFrame, label: str = "data_quality") -> DataFrame:
-    return decoded.filter(F.col(label).isNull())
-
-
-def split_by_label(decoded: DataFrame, label: str = "data_quality") -> dict[str, DataFrame]:
-    """The three branches as separate outputs."""
-    return {
-        "normal": normal_branch(decoded, label),
-        "anomaly": anomaly_branch(decoded, label),
-        "unlabelled": unlabelled_branch(decoded, label),
-    }
-
-
 def anomaly_feed(decoded: DataFrame, key_columns: list[str] | None = None) -> DataFrame:
     """Every labelled anomalous message: time, kind, product name, price and category, as decoded."""
     keys = key_columns or []

@@ -16,7 +16,7 @@ from bazaarflow.operators.routing import branch_of
 from bazaarflow.functions.text import is_valid_utf8
 from bazaarflow.functions.text import scrub_invalid_utf8 as scrub_invalid_utf8_expr
 from bazaarflow.schemas import EVENT_FIELDS
-from bazaarflow.session import use_utc
+from bazaarflow.session import scratch_path, use_utc
 from bazaarflow.sources.tables import MESSAGE_KEY, read_table
 
 ROLLUP_COLUMNS = ["timestamp", "category", "marketplace", "price_rub", "session_id", "data_quality"]
@@ -32,10 +32,14 @@ def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(topic(spark, data_dir), DECODED_COLUMNS).select(*MESSAGE_KEY, *DECODED_COLUMNS)
 
 
-def route_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's branch: normal, anomaly or unlabelled."""
+def route_by_label(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each message's branch: normal, anomaly or unlabelled. One write puts each branch into a folder
+    of its own below ``target``."""
     decoded = decode_messages(topic(spark, data_dir), ["data_quality"])
-    return decoded.select(*MESSAGE_KEY, "data_quality", branch_of(F.col("data_quality")).alias("branch"))
+    routed = decoded.select(*MESSAGE_KEY, "data_quality", branch_of(F.col("data_quality")).alias("branch"))
+    path = target or scratch_path(spark, "branches")
+    routed.write.mode("overwrite").partitionBy("branch").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path)
 
 
 def minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +101,6 @@ def minute_stats_upsert(spark: SparkSession, data_dir: str, loads_per_run: str =
     is merged twice to show that a repeated load leaves the table unchanged.
     """
     from bazaarflow.operators import upsert
-    from bazaarflow.session import scratch_path
-
     t = topic(spark, data_dir)
     bucket = F.date_trunc(loads_per_run, F.col("broker_time"))
     cuts = [r[0] for r in t.select(bucket.alias("b")).distinct().orderBy("b").collect()]
@@ -119,8 +121,6 @@ def land_decoded_topic(spark: SparkSession, data_dir: str, target: str | None =
     directly (for example ``rollups.minute_stats(spark.read.parquet(target))``). Rows are range
     partitioned and sorted by (date, partition, offset) so readers can skip row groups by min/max.
     """
-    from bazaarflow.session import scratch_path
-
     decoded = decode_messages(topic(spark, data_dir), [*DECODED_COLUMNS, "msg_key"])
     out = target or scratch_path(spark, "decoded-topic")
     landed = decoded.withColumn("arrival_date", F.to_date("broker_time"))

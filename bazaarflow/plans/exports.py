@@ -53,23 +53,23 @@ def publish_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*RECORD_KEY, "key", "value")
 
 
-def jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def jsonl_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Records as JSON Lines, written as UTF-8 text files."""
     lines = records.jsonl_lines(event_records(spark, data_dir))
-    files.write_lines(lines.select("line"), scratch_path(spark, "jsonl-export"))
+    files.write_lines(lines.select("line"), target or scratch_path(spark, "jsonl-export"))
     return lines
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Records as header-first CSV lines in the fixed column order."""
     recs = event_records(spark, data_dir)
-    files.write_csv(records.csv_values(recs), scratch_path(spark, "csv-export"))
+    files.write_csv(records.csv_values(recs), target or scratch_path(spark, "csv-export"))
     return records.csv_lines(recs)
 
 
-def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records written to Parquet and read back unchanged."""
-    target = scratch_path(spark, "parquet-export")
+def parquet_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Records written to Parquet, replacing what ``target`` held, and read back unchanged."""
+    target = target or scratch_path(spark, "parquet-export")
     files.write_parquet(event_records(spark, data_dir), target)
     return spark.read.parquet(target)
 
@@ -79,11 +79,11 @@ def json_batch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.json_batch_documents(event_records(spark, data_dir))
 
 
-def anomaly_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomaly log as UTF-8 JSON Lines, replacing any earlier export."""
+def anomaly_log_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The anomaly log as UTF-8 JSON Lines; an earlier export at ``target`` is replaced."""
     use_utc(spark)
     lines = records.anomaly_log_lines(read_table(spark, data_dir, "anomaly_log"))
-    files.write_lines(lines.select("line"), scratch_path(spark, "anomaly-log-export"))
+    files.write_lines(lines.select("line"), target or scratch_path(spark, "anomaly-log-export"))
     return lines
 
 

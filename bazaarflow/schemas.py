@@ -85,13 +85,6 @@ WIRE_EVENT_SCHEMA = T.StructType(
     ]
 )
 
-_TYPED = {"price_rub": T.IntegerType(), "stock": T.IntegerType(), "timestamp": T.TimestampType()}
-
-# Typed event as the consumer sees it.
-EVENT_SCHEMA = T.StructType(
-    [T.StructField(f.name, _TYPED.get(f.name, f.dataType)) for f in WIRE_EVENT_SCHEMA.fields]
-)
-
 # ISO-8601 local date-time without zone, with an optional fraction of up to six digits.
 ISO_LOCAL_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
@@ -131,9 +124,6 @@ DEFAULT_PROFILE = [
     ("empty_record", 0.005),
 ]
 
-# Kinds that replace the whole payload and so never carry a label on the wire.
-UNLABELLED_KINDS = ["malformed_json", "binary_garbage", "empty_record"]
-
 # Default channel value lists used when generating events.
 DEFAULT_MARKETPLACES = ["Harbour Market", "Kiosk24", "Лавка", "Базар Плюс"]
 DEFAULT_REGIONS = ["Казань", "Томск", "Самара"]

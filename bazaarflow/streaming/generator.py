@@ -65,14 +65,3 @@ def read_batches(spark: SparkSession, path: str, batches: int) -> DataFrame:
 
 def default_paths(root: str) -> tuple[str, str]:
     return os.path.join(root, "events"), os.path.join(root, "checkpoint")
-
-
-def publish_stream(frames: DataFrame, checkpoint: str, kafka: dict[str, str] | None = None, path: str | None = None):
-    """Publish a stream of (key, value) wire frames: to a Kafka topic when ``kafka`` options are
-    given (needs the Kafka connector), else as Parquet files at ``path``. Returns the query."""
-    if kafka:
-        writer = frames.select("key", "value").writeStream.format("kafka").option("checkpointLocation", checkpoint)
-        for k, v in kafka.items():
-            writer = writer.option(k, v)
-        return writer.start()
-    return frames.writeStream.format("parquet").option("checkpointLocation", checkpoint).start(path)

@@ -301,3 +301,36 @@ def test_publish_counts_sent_and_failed(spark, tmp_dir):
     frames = spark.createDataFrame([(b"k", b"{}"), (None, b"{}"), (b"k", None)], "key binary, value binary")
     assert files.publish_frames(frames, tmp_dir + "/frames") == {"sent": 2, "failed": 1}
     assert spark.read.parquet(tmp_dir + "/frames").count() == 2
+
+
+def test_exports_replace_what_the_target_held(spark, case, tmp_dir):
+    data_dir, recs = case
+    for _ in range(2):
+        exports.parquet_export(spark, data_dir, tmp_dir + "/parquet")
+        exports.anomaly_log_export(spark, data_dir, tmp_dir + "/log")
+    assert spark.read.parquet(tmp_dir + "/parquet").count() == len(recs)
+    assert spark.read.text(tmp_dir + "/log").count() == spark.read.parquet(f"{data_dir}/anomaly_log.parquet").count()
+
+
+def test_branches_are_separate_outputs(spark, data_root, tmp_dir):
+    from bazaarflow.plans import consumer
+    routed = consumer.route_by_label(spark, f"{data_root}/sf0.01", tmp_dir + "/branches")
+    for branch in ("normal", "anomaly", "unlabelled"):
+        stored = spark.read.parquet(f"{tmp_dir}/branches/branch={branch}")
+        assert 0 < stored.count() == routed.filter(routed.branch == branch).count()
+
+
+def test_every_requested_format_is_written(spark, data_root, tmp_dir):
+    from bazaarflow.plans import producer
+    made = producer.export_generated_data(spark, f"{data_root}/sf0.001", target=tmp_dir + "/out")
+    per_format = {}
+    for r in made.groupBy("output_format", "kind").count().collect():
+        skipped = ("binary_garbage",) if r["output_format"] == "jsonl" else ("binary_garbage", "malformed_json")
+        per_format[r["output_format"]] = per_format.get(r["output_format"], 0) + (0 if r["kind"] in skipped else r["count"])
+    assert set(per_format) == {"json", "jsonl", "csv", "parquet"}
+    assert spark.read.parquet(tmp_dir + "/out/parquet").count() == per_format["parquet"]
+    assert spark.read.text(tmp_dir + "/out/jsonl", lineSep="\n").count() == per_format["jsonl"]
+    lines = spark.read.text(tmp_dir + "/out/csv", lineSep="\n")
+    assert lines.filter(lines.value != ",".join(FIELDS)).count() == per_format["csv"]
+    documents = spark.read.text(tmp_dir + "/out/json", lineSep="\n").collect()
+    assert sum(json.loads(r["value"])["count"] for r in documents) == per_format["json"]
