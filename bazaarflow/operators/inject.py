@@ -341,33 +341,33 @@ def inject_duplicates(
     drawn = F.coalesce(hit, F.lit(False)) if hit is not None else _draw_hit(seed, "duplicate", rate, key)
     payload = [c for c in df.columns if c not in (file_col, order_col, *keep)]
     normal = is_normal(F.col("data_quality"))
-    row = F.struct(F.col(order_col).alias("line"), F.struct(*[F.col(c) for c in payload]).alias("value"))
     # A row can be copied when it stays normal after injection: normal and not drawn, or the
     # first normal row of its file (which has nothing earlier to copy, so it stays as it is).
-    staged = df.withColumn("_drawn", drawn).select(
-        "*",
-        F.when(normal & ~F.col("_drawn"), row).alias("_keep"),
-        F.when(normal, row).alias("_norm"),
+    # Only line numbers are carried; the records to copy are fetched afterwards.
+    lines = df.select(file_col, order_col, drawn.alias("_drawn"), normal.alias("_normal")).select(
+        file_col,
+        order_col,
+        "_drawn",
+        F.when(F.col("_normal") & ~F.col("_drawn"), F.col(order_col)).alias("_keep"),
+        F.when(F.col("_normal"), F.col(order_col)).alias("_norm"),
     )
     found = carry_forward(
-        staged,
+        lines,
         file_col,
         order_col,
         CARRY_BLOCK,
         running={"_local_keep": F.max("_keep")},
         carried={"_carry_keep": (F.max("_keep"), "max", False), "_first_norm": (F.min("_norm"), "min", True)},
     )
-    first = F.when(F.col("_first_norm.line") < F.col(order_col), F.col("_first_norm"))
-    found = found.withColumn("_src", F.greatest(F.col("_local_keep"), F.col("_carry_keep"), first)).drop(
-        "_keep", "_norm", "_local_keep", "_carry_keep", "_first_norm"
-    )
-    hit_col = F.col("_drawn") & F.col("_src").isNotNull()
-    new = {c: F.when(hit_col, F.col(f"_src.value.{c}")).otherwise(F.col(c)) for c in payload}
-    new["record_id"] = F.when(hit_col, F.concat(F.col("_src.value.record_id"), F.lit("_dup"))).otherwise(
-        F.col("record_id")
-    )
+    first = F.when(F.col("_first_norm") < F.col(order_col), F.col("_first_norm"))
+    source = F.greatest(F.col("_local_keep"), F.col("_carry_keep"), first)
+    hits = found.filter(F.col("_drawn")).select(file_col, order_col, source.alias("_line")).filter(F.col("_line").isNotNull())
+    records = df.select(file_col, F.col(order_col).alias("_line"), F.struct(*payload).alias("_copy"))
+    copies = hits.join(records, [file_col, "_line"])
+    staged = df.join(copies, [file_col, order_col], "left")
+    hit_col = F.col("_line").isNotNull()
+    new = {c: F.when(hit_col, F.col(f"_copy.{c}")).otherwise(F.col(c)) for c in payload}
+    new["record_id"] = F.when(hit_col, F.concat(F.col("_copy.record_id"), F.lit("_dup"))).otherwise(F.col("record_id"))
     new["data_quality"] = F.when(hit_col, F.lit("duplicate")).otherwise(F.col("data_quality"))
     out_cols = [new[c].alias(c) if c in new else F.col(c) for c in df.columns]
-    return found.select(
-        *out_cols, hit_col.alias("hit"), F.when(hit_col, F.col("_src.line")).cast("int").alias("source_line")
-    )
+    return staged.select(*out_cols, hit_col.alias("hit"), F.col("_line").cast("int").alias("source_line"))

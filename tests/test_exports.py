@@ -231,7 +231,7 @@ def test_last_normal_lookup_tiny_blocks(spark, case):
     """Blocks of three lines force the carry across many blocks, as in very long files."""
     data_dir, recs = case
     df = exports.event_records(spark, data_dir).select("export_file", "line_no", "record_id", "data_quality")
-    found = lineage.latest_earlier(df, F.col("data_quality") == "normal", F.col("record_id"), block=3)
+    found = lineage.latest_earlier(df, F.col("data_quality") == "normal", F.col("record_id"), block=3, grouped=2)
     got = found.select("export_file", "line_no", F.col("_src.line").cast("int"), F.col("_src.value"))
     assert_same_rows(got, _last_normal(recs))
 
