@@ -17,7 +17,7 @@ from bazaarflow.functions.text import is_valid_utf8
 from bazaarflow.functions.text import scrub_invalid_utf8 as scrub_invalid_utf8_expr
 from bazaarflow.schemas import EVENT_FIELDS
 from bazaarflow.session import scratch_path, use_utc
-from bazaarflow.sources.tables import MESSAGE_KEY, read_table
+from bazaarflow.sources.tables import MESSAGE_KEY, arrival_loads, read_table
 
 ROLLUP_COLUMNS = ["timestamp", "category", "marketplace", "price_rub", "session_id", "data_quality"]
 
@@ -101,14 +101,9 @@ def minute_stats_upsert(spark: SparkSession, data_dir: str, loads_per_run: str =
     is merged twice to show that a repeated load leaves the table unchanged.
     """
     from bazaarflow.operators import upsert
-    t = topic(spark, data_dir)
-    bucket = F.date_trunc(loads_per_run, F.col("broker_time"))
-    cuts = [r[0] for r in t.select(bucket.alias("b")).distinct().orderBy("b").collect()]
+    loads = list(arrival_loads(topic(spark, data_dir), loads_per_run))
     store = scratch_path(spark, "minute-stats-upsert")
-    order = cuts[:1] + cuts
-    for start in order:
-        load = t.filter(bucket == F.lit(start))
-        load_id = start.strftime("%Y%m%d%H%M%S")
+    for load_id, load in loads[:1] + loads:
         upsert.merge_load(spark, store, decode_messages(load, ROLLUP_COLUMNS), load_id)
     return upsert.stored_minute_stats(spark, store)
 

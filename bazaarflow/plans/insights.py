@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.operators import medians, sales, traffic, trust
+from bazaarflow.operators import companions, medians, payloads, price_history, repair, sales, traffic, trust
 from bazaarflow.operators.decode import decode_messages
 from bazaarflow.operators.routing import normal_branch
 from bazaarflow.operators.rules import RULE_INPUT_COLUMNS
 from bazaarflow.schemas import EVENT_FIELDS
 from bazaarflow.session import scratch_path, use_utc
-from bazaarflow.sources.tables import MESSAGE_KEY, read_table
+from bazaarflow.sources.tables import MESSAGE_KEY, arrival_loads, read_table
 
 
 def _normal(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -64,3 +64,38 @@ def trusted_events(spark: SparkSession, data_dir: str, target: str | None = None
         raise RuntimeError(f"{counts} don't add up to {messages} messages")
     rows = spark.read.parquet(path).filter("kept_in = 'events'")
     return rows.select(*MESSAGE_KEY, "broker_time", *[c for c in EVENT_FIELDS if c != "data_quality"])
+
+
+def recovered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalous events made whole again from the product catalog or from their own values."""
+    use_utc(spark)
+    decoded = decode_messages(read_table(spark, data_dir, "topic_messages"), list(EVENT_FIELDS))
+    return repair.recover_events(decoded, read_table(spark, data_dir, "product_catalog"))
+
+
+def weekly_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's ten best-selling products per week, and where each stood the week before."""
+    normal = _normal(spark, data_dir, ["timestamp", "category", "product_id", "price_rub"])
+    return sales.weekly_bestsellers(normal, read_table(spark, data_dir, "product_catalog"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product the ten others that most often share its sessions."""
+    return companions.companions(_normal(spark, data_dir, ["session_id", "product_id"]))
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of messages with each field and JSON type per day, beside the day before."""
+    use_utc(spark)
+    return payloads.schema_drift(read_table(spark, data_dir, "topic_messages"))
+
+
+def daily_price_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Daily lowest, highest and closing prices per product and marketplace, with the lowest price of
+    the 30 days before, kept in ``store`` by weekly loads of the topic."""
+    use_utc(spark)
+    path = store or scratch_path(spark, "price-history")
+    columns = ["broker_time", "timestamp", "product_id", "marketplace", "price_rub", "data_quality"]
+    for load_id, messages in arrival_loads(read_table(spark, data_dir, "topic_messages"), "week"):
+        price_history.merge_prices(normal_branch(decode_messages(messages, columns)), path, load_id)
+    return price_history.price_history(spark, path)

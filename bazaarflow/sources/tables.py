@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MESSAGE_KEY = ["topic", "kafka_partition", "msg_offset"]
 RECORD_KEY = ["export_file", "line_no"]
@@ -27,3 +29,16 @@ def distinct_records(event_records: DataFrame) -> DataFrame:
     file is very large.
     """
     return event_records.dropDuplicates(RECORD_KEY)
+
+
+def arrival_loads(topic: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
+    """The topic cut into loads by calendar ``period`` (``week`` or ``day``) of broker_time, in order.
+
+    Each load is a plain range of broker_time, so its scan skips the row groups of all others.
+    """
+    start = F.date_trunc(period, "broker_time")
+    end = start + F.expr(f"INTERVAL 1 {period}")
+    spans = topic.select(start.alias("start"), end.alias("end")).distinct().orderBy("start").collect()
+    for span in spans:
+        load = topic.filter((F.col("broker_time") >= F.lit(span["start"])) & (F.col("broker_time") < F.lit(span["end"])))
+        yield span["start"].strftime("%Y%m%d%H%M%S"), load
