@@ -5,15 +5,17 @@ Each job takes a SparkSession and the folder holding the input tables and return
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.operators import companions, medians, payloads, price_history, repair, sales, traffic, trust
+from bazaarflow.operators import companions, forecast, medians, payloads, price_history, repair, sales, traffic, trust
 from bazaarflow.operators.decode import decode_messages
 from bazaarflow.operators.routing import normal_branch
 from bazaarflow.operators.rules import RULE_INPUT_COLUMNS
 from bazaarflow.schemas import EVENT_FIELDS
-from bazaarflow.session import scratch_path, use_utc
+from bazaarflow.session import materialize, scratch_path, use_utc
 from bazaarflow.sources.tables import MESSAGE_KEY, arrival_loads, read_table
 
 
@@ -99,3 +101,27 @@ def daily_price_history(spark: SparkSession, data_dir: str, store: str | None =
     for load_id, messages in arrival_loads(read_table(spark, data_dir, "topic_messages"), "week"):
         price_history.merge_prices(normal_branch(decode_messages(messages, columns)), path, load_id)
     return price_history.price_history(spark, path)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, start: dt.datetime | None = None, target: str | None = None) -> DataFrame:
+    """Each category's expected transactions in the 24 hours from ``start`` on (a full UTC hour; by
+    default the one after the latest message).
+
+    The fitted model lies in ``target``/model; ``target``/errors holds its error over the last days
+    beside that of repeating the day before.
+    """
+    normal = _normal(spark, data_dir, ["broker_time", "category"])
+    if start is not None:
+        start = start if start.tzinfo else start.replace(tzinfo=dt.timezone.utc)
+        normal = normal.filter(F.unix_micros("broker_time") < int(start.timestamp()) * 1_000_000)
+    demand = materialize(forecast.hourly_demand(normal), "hourly-demand")
+    first, last = demand.agg(F.min("hour"), F.max("hour")).first()
+    path = target or scratch_path(spark, "demand-forecast")
+    if first is None:  # no messages, no categories
+        first = last = 0
+    begin = last + 1 if start is None else int(start.timestamp()) // 3600
+    forecast.fit(demand, first, [begin]).write.mode("overwrite").parquet(f"{path}/model")
+    trials = forecast.trial_starts(first, begin)
+    if trials:
+        forecast.forecast_errors(demand, first, trials).write.mode("overwrite").parquet(f"{path}/errors")
+    return forecast.forecast(spark.read.parquet(f"{path}/model"))
