@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaarflow.session import materialize
+
 #: Products of a session that one task pairs with as many others.
 BLOCK = 1000
 
@@ -31,7 +33,7 @@ def companions(normal: DataFrame, top: int = 10, min_sessions: int = 2) -> DataF
 
     Products that meet in fewer than ``min_sessions`` sessions are left out as chance.
     """
-    baskets = normal.select("session_id", "product_id").dropna().distinct()
+    baskets = materialize(normal.select("session_id", "product_id").dropna().distinct(), "baskets")  # read five times
     pairs = product_pairs(baskets).filter(F.col("together") >= min_sessions)
     sessions = baskets.groupBy("product_id").agg(F.count("*").alias("sessions"))
     known = pairs.join(sessions.toDF("first", "of_first"), "first").join(sessions.toDF("second", "of_second"), "second")
