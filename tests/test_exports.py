@@ -4,7 +4,9 @@ import glob
 import json
 import math
 import re
+import tempfile
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -320,17 +322,35 @@ def test_branches_are_separate_outputs(spark, data_root, tmp_dir):
         assert 0 < stored.count() == routed.filter(routed.branch == branch).count()
 
 
-def test_every_requested_format_is_written(spark, data_root, tmp_dir):
+@pytest.fixture(scope="module")
+def exported(spark, data_root):
+    """The records that the export service made, and the folder that it wrote them to."""
     from bazaarflow.plans import producer
-    made = producer.export_generated_data(spark, f"{data_root}/sf0.001", target=tmp_dir + "/out")
+    target = tempfile.mkdtemp(prefix="bazaarflow-run-") + "/out"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several tasks, as for large tables
+    try:
+        made = producer.export_generated_data(spark, f"{data_root}/sf0.001", target=target)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    return made, target
+
+
+def test_every_requested_format_is_written(spark, exported):
+    made, target = exported
     per_format = {}
     for r in made.groupBy("output_format", "kind").count().collect():
         skipped = ("binary_garbage",) if r["output_format"] == "jsonl" else ("binary_garbage", "malformed_json")
         per_format[r["output_format"]] = per_format.get(r["output_format"], 0) + (0 if r["kind"] in skipped else r["count"])
     assert set(per_format) == {"json", "jsonl", "csv", "parquet"}
-    assert spark.read.parquet(tmp_dir + "/out/parquet").count() == per_format["parquet"]
-    assert spark.read.text(tmp_dir + "/out/jsonl", lineSep="\n").count() == per_format["jsonl"]
-    lines = spark.read.text(tmp_dir + "/out/csv", lineSep="\n")
+    assert spark.read.parquet(target + "/parquet").count() == per_format["parquet"]
+    assert spark.read.text(target + "/jsonl", lineSep="\n").count() == per_format["jsonl"]
+    lines = spark.read.text(target + "/csv", lineSep="\n")
     assert lines.filter(lines.value != ",".join(FIELDS)).count() == per_format["csv"]
-    documents = spark.read.text(tmp_dir + "/out/json", lineSep="\n").collect()
+    documents = spark.read.text(target + "/json", lineSep="\n").collect()
     assert sum(json.loads(r["value"])["count"] for r in documents) == per_format["json"]
+
+
+def test_each_exported_request_lies_in_one_file(exported):
+    for kind in ("jsonl", "csv", "parquet", "json"):
+        folders = [f for f in Path(exported[1], kind).iterdir() if f.is_dir()]
+        assert folders and all(len(list(f.glob("part-*"))) == 1 for f in folders)
