@@ -5,38 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bazaarflow.operators.rules import rule_flags
+from bazaarflow.operators.decode import decode_values
+from bazaarflow.operators.rules import message_flags, with_huge_price
 from bazaarflow.schemas import EVENT_FIELDS, NORMAL, REMOVABLE_FIELDS
-from bazaarflow.session import materialize
 from bazaarflow.sources.tables import MESSAGE_KEY
 
-FLAGS = ["not_object", "negative_price", "huge_price", "future_time", "quoted", "injected", "control_chars"]
 
-
-def judge_messages(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``decoded`` with ``reason``: why a message isn't trusted, or null.
-
-    The first that holds counts: unlabelled, anomaly, incomplete, defect (a content rule fires), or
-    repeated (an earlier message that passes all this has the same content under any record id).
-    The earliest of equal messages is found by an aggregation, so many copies don't meet in one task.
-    """
-    kept = [c for c in decoded.columns if c != "data_quality"]
-    defect = F.greatest(*[F.coalesce(F.col(c), F.lit(False)) for c in FLAGS])
+def _checked(messages: DataFrame) -> DataFrame:
+    """Decoded messages with ``reason``, as far as each message alone tells it."""
+    decoded = decode_values(messages, ["msg_key", "msg_value"], ["price_raw", "timestamp_text", "repaired_text"])
     gaps = F.greatest(*[F.col(c).isNull() for c in EVENT_FIELDS if c != "data_quality"])
-    flagged = rule_flags(decoded.withColumn("missing", gaps), catalog, [*[F.col(c).alias(f"_{c}") for c in kept], "missing"])
+    defect = F.greatest(*[F.coalesce(flag, F.lit(False)) for name, flag in message_flags().items() if name != "absent_keys"])
     reason = (
         F.when(F.col("data_quality").isNull(), "unlabelled")
         .when(F.col("data_quality") != NORMAL, "anomaly")
-        .when(F.col("missing"), "incomplete")
+        .when(gaps, "incomplete")
         .when(defect, "defect")
     )
-    judged = materialize(flagged.select(*[F.col(f"_{c}").alias(c) for c in kept], reason.alias("reason")), "judged-messages")
+    # always true, but it keeps filters on the reason above this step; below it, they would decode twice
+    once = F.when(F.spark_partition_id() >= 0, reason).alias("reason")
+    return decoded.select(*MESSAGE_KEY, "broker_time", *EVENT_FIELDS, "msg_key", "msg_value", "price_raw", once)
+
+
+def judge_messages(topic: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every message of ``topic`` once, decoded, with ``reason``: why it isn't trusted, or null.
+
+    The first that holds counts: unlabelled, anomaly, incomplete, defect (a content rule fires), or
+    repeated (an earlier message that passes all this has the same content under any record id).
+    The earliest of equal messages is found by an aggregation, so many copies don't meet in one task.
+
+    Only the raw messages are shuffled whole, once, by their id. Both the search for the earliest and
+    the result decode them from there, and the join by id finds them in place.
+    """
+    checked = _checked(topic.select(*MESSAGE_KEY, "broker_time", "msg_key", "msg_value").repartition(*MESSAGE_KEY).distinct())
     order = F.struct("broker_time", *MESSAGE_KEY)
-    first = judged.filter("reason is null").groupBy(*REMOVABLE_FIELDS).agg(F.min(order).alias("first"))
-    first = first.select(*[F.col(f"first.{c}").alias(c) for c in MESSAGE_KEY], F.lit(True).alias("is_first"))
-    found = judged.join(first, MESSAGE_KEY, "left")
-    repeated = F.when(F.col("reason").isNull() & F.col("is_first").isNull(), "repeated")
-    return found.withColumn("reason", F.coalesce("reason", repeated)).drop("is_first")
+    passed = checked.filter("reason is null").select(*MESSAGE_KEY, "broker_time", *REMOVABLE_FIELDS, "price_raw")
+    # a message with a huge price is a group of its own, so that none hides behind another
+    alone = F.when(F.col("huge_price"), order).alias("alone")
+    first = with_huge_price(passed, catalog).groupBy(*REMOVABLE_FIELDS, alone).agg(F.min(order).alias("first"))
+    first = first.select(*[F.col(f"first.{c}").alias(c) for c in MESSAGE_KEY], F.col("alone").isNotNull().alias("huge"))
+    late = F.when(F.col("huge"), "defect").when(F.col("huge").isNull(), "repeated")
+    found = checked.join(first, MESSAGE_KEY, "left")
+    return found.withColumn("reason", F.coalesce("reason", late)).drop("huge", "price_raw")
 
 
 def write_trusted(judged: DataFrame, path: str) -> dict[str, int]:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from bazaarflow.operators import companions, forecast, medians, payloads, price_history, repair, sales, traffic, trust
 from bazaarflow.operators.decode import decode_messages
 from bazaarflow.operators.routing import normal_branch
-from bazaarflow.operators.rules import RULE_INPUT_COLUMNS
 from bazaarflow.schemas import EVENT_FIELDS
 from bazaarflow.session import materialize, scratch_path, use_utc
 from bazaarflow.sources.tables import MESSAGE_KEY, arrival_loads, read_table
@@ -57,10 +56,8 @@ def trusted_events(spark: SparkSession, data_dir: str, target: str | None = None
     """Every genuine event once. All other messages lie beside them in quarantine, by reason."""
     use_utc(spark)
     topic, catalog = (read_table(spark, data_dir, name) for name in ("topic_messages", "product_catalog"))
-    columns = list(dict.fromkeys([*RULE_INPUT_COLUMNS, *EVENT_FIELDS, "msg_key", "msg_value"]))
-    decoded = decode_messages(topic, columns)
     path = target or scratch_path(spark, "trusted-events")
-    counts = trust.write_trusted(trust.judge_messages(decoded, catalog), path)
+    counts = trust.write_trusted(trust.judge_messages(topic, catalog), path)
     messages = topic.select(*MESSAGE_KEY).distinct().count()
     if sum(counts.values()) != messages:
         raise RuntimeError(f"{counts} don't add up to {messages} messages")

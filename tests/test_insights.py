@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarflow.operators import medians
+from bazaarflow.operators import medians, trust
 from bazaarflow.plans import insights
 from bazaarflow.sources.topic import topic_file_stream
 from bazaarflow.streaming import jobs, offers
@@ -149,6 +149,18 @@ def test_trusted_events_and_quarantine_hold_every_message(spark, case, tmp_dir):
     assert_same_rows(rejected, [(*k, *v) for k, v in reasons.items() if v[0]])
 
 
+def test_trusted_events_shuffle_whole_messages_once(spark, sf001):
+    topic, catalog = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("topic_messages", "product_catalog"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused
+    try:
+        plan = trust.judge_messages(topic, catalog)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len([line for line in dealt if "ReusedExchange" not in line]) == 1
+    assert len(dealt) == 2
+
+
 def _latest(normal):
     known = [m for m in normal if None not in (m["timestamp"], m["product_id"], m["marketplace"])]
     found = {}
