@@ -1,8 +1,9 @@
 """Numpy views of Arrow text columns: words, word hashes and word shingles.
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
-carriage return; A-Z count as a-z. Texts are handled whole. Rows are taken in slices of a few
-megabytes, so memory follows the slice and the longest single text, not the partition.
+carriage return; A-Z count as a-z. Texts are handled whole. Rows are taken in small slices, as the
+arrays made of one take up to fifty times its bytes; so memory follows the longest single text, not
+the partition.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18
 BLOCK = 1 << 20
 SHINGLE_WORDS = 5
 

@@ -130,3 +130,22 @@ def test_unrelated_long_texts_have_unlike_fingerprints():
     first, second = (" ".join(f"{word}{i}" for i in range(200_000)) for word in "ab")
     a, b, empty = signatures(pa.array([first, second, None]))
     assert (a == b).mean() < 0.05 and (empty == 0xFFFF).all()
+
+
+def test_memory_follows_the_texts_not_the_batch():
+    """Sixteen megabytes of short made-up texts are scored with less extra memory than twice their size."""
+    import tracemalloc
+
+    from bazaarflow.llm import toxicity
+
+    column = pa.array(["some words that say little " * 40] * 16000)
+    model = np.zeros((1 << toxicity.BUCKET_BITS) + 1, dtype=np.float32)
+    tracemalloc.start()
+    try:
+        assert len(toxicity.scores(model, column)) == 16000
+        assert tracemalloc.get_traced_memory()[1] < 2 * column.nbytes
+        tracemalloc.reset_peak()
+        assert sum(len(found) for found in texts.shingle_sets(column)) == 16000 * 5
+        assert tracemalloc.get_traced_memory()[1] < 2 * column.nbytes
+    finally:
+        tracemalloc.stop()
